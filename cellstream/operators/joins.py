@@ -1,0 +1,28 @@
+"""Joins against small derived tables, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a derived side may have and still be broadcast: per-partition stats,
+# group positions and family definitions stay far below this.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def checked_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Materialize a derived table and report whether it is small enough to broadcast."""
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a derived table, broadcasting it only if its row count is bounded.
+
+    Above the bound the join falls back to a shuffle join, where adaptive
+    execution still splits skewed partitions.
+    """
+    kept, fits = checked_small(small, max_rows)
+    return big.join(F.broadcast(kept) if fits else kept, on, how)

@@ -1,0 +1,15 @@
+"""SQL statements of what some jobs return, for checking them with another engine.
+
+Each ``sql/<job>.sql`` file states in DuckDB SQL what the job of that name
+returns over the tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_sql_texts() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
