@@ -1,15 +1,18 @@
 """SQL statements of what some jobs return, for checking them with another engine.
 
-Each ``sql/<job>.sql`` file states in DuckDB SQL what the job of that name
-returns over the tables registered as views under their own names.
+The statements are DuckDB SQL over the tables registered as views under
+their own names; each is keyed by the job it describes.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from cellstream.plans import cell_jobs_sql, log_jobs_sql, offset_jobs_sql
 
 
 def oracle_sql_texts() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out: dict[str, str] = {}
+    for module in (log_jobs_sql, offset_jobs_sql, cell_jobs_sql):
+        for name, value in vars(module).items():
+            if name.isupper() and not name.startswith("_") and isinstance(value, str):
+                out[name.lower()] = value
+    return out
