@@ -83,19 +83,17 @@ def records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_ID)
 
 
-def land_segments(log: DataFrame, folder: str, segment_offsets: int | None = None,
-                  compression: str = "snappy") -> None:
-    """Append records to a landing folder as Parquet segments.
+def land_segments(log: DataFrame, folder: str, compression: str = "snappy") -> None:
+    """Append records to a landing folder as one Parquet segment per topic partition.
 
-    With ``segment_offsets`` each (topic, partition, offset block) becomes its
-    own file, so a file-stream reader sees the log grow in offset order.
+    Segments are laid out as ``topic=<t>/partition=<p>/`` folders; readers with
+    the LOG schema take both columns from the path.  Rows are written in
+    offset order within each segment.
     """
-    out = log
-    if segment_offsets:
-        out = out.withColumn("_segment", F.floor(F.col("offset") / F.lit(segment_offsets)))
-        out = (out.repartition("topic", "partition", "_segment")
-               .sortWithinPartitions("topic", "partition", "offset").drop("_segment"))
-    out.select(*LOG_COLUMNS).write.mode("append").option("compression", compression).parquet(folder)
+    (log.select(*LOG_COLUMNS).repartition("topic", "partition")
+     .sortWithinPartitions("topic", "partition", "offset")
+     .write.mode("append").option("compression", compression)
+     .partitionBy("topic", "partition").parquet(folder))
 
 
 def publish(records_df: DataFrame, folder: str | None = None, bootstrap_servers: str | None = None,
