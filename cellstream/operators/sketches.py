@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 
+# The per-task summary functions below are shipped to executors by value,
+# so executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_texts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct decoded texts per topic; null values ignored.
