@@ -77,10 +77,15 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str |
 def records(log: DataFrame) -> DataFrame:
     """One row per record: rows sharing (topic, partition, offset) are copies of one.
 
-    A connector re-delivery lands exact copies; keeping one per identity is
-    a hash aggregate on the identity, so no single task sees a whole topic.
+    A connector re-delivery lands exact copies (same key, value and
+    timestamp), so keeping distinct rows of the projected columns keeps one
+    per identity.  That is a hash aggregate keyed by the whole row -- binary
+    payloads included, which ``dropDuplicates`` would carry through a sort
+    aggregate -- and it spreads over tasks by record identity.
     """
-    return log.dropDuplicates(RECORD_ID)
+    if not set(RECORD_ID) <= set(log.columns):
+        raise ValueError("records needs topic, partition and offset")
+    return log.distinct()
 
 
 def land_segments(log: DataFrame, folder: str, compression: str = "snappy") -> None:
