@@ -115,14 +115,24 @@ def visible_versions(changes: DataFrame, limit: int | None = None) -> DataFrame:
                     "rank"))
 
 
-def compact(changes: DataFrame) -> DataFrame:
-    """Smallest change log that reads the same: visible puts within each family's version limit."""
+def compact(changes: DataFrame, limits: list[int] | None = None) -> DataFrame:
+    """Smallest change log that reads the same: visible puts within each family's version limit.
+
+    ``limits`` lists the distinct ``max_versions`` of the declared families;
+    when given, each limit is applied as a literal so the ranking plans as a
+    window group limit and a cell with very many versions is cut before the
+    shuffle.  Families keeping all versions are not ranked at all.
+    """
     unlimited = changes.where(F.col("max_versions") >= ALL_VERSIONS)
-    limited = changes.where(F.col("max_versions") < ALL_VERSIONS)
-    kept_limited = visible_versions(limited).drop("rank")
-    kept_all = _all_visible(unlimited)
-    return (kept_limited.unionByName(kept_all)
-            .select(*CELL, "version", "value", F.lit("put").alias("op"), "seq"))
+    kept = _all_visible(unlimited)
+    if limits is None:
+        parts = [visible_versions(changes.where(F.col("max_versions") < ALL_VERSIONS))]
+    else:
+        parts = [visible_versions(changes.where(F.col("max_versions") == F.lit(n)), n)
+                 for n in sorted(set(limits)) if n < ALL_VERSIONS]
+    for part in parts:
+        kept = kept.unionByName(part.drop("rank"))
+    return kept.select(*CELL, "version", "value", F.lit("put").alias("op"), "seq")
 
 
 def _all_visible(changes: DataFrame) -> DataFrame:

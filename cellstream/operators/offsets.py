@@ -99,13 +99,30 @@ def history_table(snapshots: DataFrame) -> DataFrame:
     from 0 by ``saved_at`` then by text (null first).
     """
     distinct = snapshots.select(*SNAPSHOT).dropDuplicates(SNAPSHOT)
-    w = Window.partitionBy("group_id", "topic").orderBy(F.col("saved_at"), F.col("offsets").asc_nulls_first())
-    numbered = distinct.withColumn("commit_id", (F.row_number().over(w) - 1).cast("bigint"))
+    numbered = ordered_ids(distinct, ["group_id", "topic"], [F.col("saved_at"), F.col("offsets").asc_nulls_first()],
+                           F.date_trunc("minute", F.col("saved_at")), "commit_id")
     per = snapshot_positions(snapshots)
     return (per.join(numbered, SNAPSHOT, "inner")
             .select("group_id", "topic", "partition", "next_offset", "commit_id", "saved_at"))
 
 
+def ordered_ids(df: DataFrame, keys: list[str], order: list, bucket, name: str) -> DataFrame:
+    """Number rows from 0 within ``keys`` in ``order``, without one task per key.
+
+    ``bucket`` must be a coarse, non-decreasing function of the order (such
+    as the minute of a timestamp).  Rows are ranked within each bucket, and
+    each bucket is offset by the row count of all earlier buckets of its key.
+    """
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b = b.withColumn("_rank", F.row_number().over(within) - 1)
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    out = join_small(b, bases, [*keys, "_bucket"])
+    return out.withColumn(name, (F.col("_base") + F.col("_rank")).cast("bigint")).drop("_bucket", "_rank", "_base")
+
+
 def current_positions(offsets_table: DataFrame) -> DataFrame:
     """Position per (group, topic, partition): the row with the highest commit id."""
     return (offsets_table.groupBy("group_id", "topic", "partition")

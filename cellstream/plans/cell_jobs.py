@@ -82,7 +82,9 @@ def cells_compact(spark: SparkSession, base: str, table: str = "bandwidth_cells"
     """
     target = target or new_work_dir(spark, f"{table}_compacted")
     fams = declared(spark, base, table)
-    compacted = cells.compact(resolved_changes(spark, base, table))
+    # Family definitions are table metadata; their limits become literals of the plan.
+    limits = [r["max_versions"] for r in fams.select("max_versions").distinct().collect()]
+    compacted = cells.compact(resolved_changes(spark, base, table), limits)
     codecs = {"gz": "gzip", "none": "snappy"}
     with_codec = join_small(compacted, fams.select("family", "compression"), "family")
     with_codec.persist()
