@@ -11,7 +11,7 @@ from cellstream.plans.log_jobs import ALL_TOPICS, DEFAULT_CAP, log_records
 from cellstream.schemas import SNAPSHOTS
 from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import _topic_list
-from cellstream.sources.tables import append_new
+from cellstream.sources.tables import append_new, read_if_exists
 
 
 def snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -51,14 +51,29 @@ def offsets_history_table(spark: SparkSession, base: str, target: str | None = N
     return spark.read.parquet(target)
 
 
-def _group_starts(spark: SparkSession, base: str, recs: DataFrame, group_id: str, topics) -> DataFrame:
-    stored = offsets.load_positions(snapshots(spark, base)).where(F.col("group_id") == group_id)
+def _group_starts(spark: SparkSession, base: str, recs: DataFrame, group_id: str, topics,
+                  positions_table: str | None = None) -> DataFrame:
+    table = read_if_exists(spark, positions_table) if positions_table else None
+    if table is not None:
+        stored = offsets.current_positions(table).where(F.col("group_id") == group_id)
+    else:
+        stored = offsets.load_positions(snapshots(spark, base)).where(F.col("group_id") == group_id)
     wanted = _topic_list(topics)
     if wanted is not None:
         stored = stored.where(F.col("topic").isin(wanted))
     return batches.starts_from_positions(recs, stored)
 
 
+def commit_group_positions(spark: SparkSession, read: DataFrame, group_id: str, positions_table: str) -> None:
+    """Append the group's next offset for every partition it read, with the next commit id."""
+    table = read_if_exists(spark, positions_table)
+    base = -1 if table is None else (table.agg(F.max("commit_id")).first()[0] or -1)
+    (read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+     .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
+             F.lit(base + 1).cast("bigint").alias("commit_id"))
+     .write.mode("append").parquet(positions_table))
+
+
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """How far each group is behind the end of every partition of the topics it reads."""
     snaps = snapshots(spark, base)
@@ -75,11 +90,19 @@ def offsets_commit(spark: SparkSession, base: str, group_id: str = "ingest-main"
 
 
 def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct", topics=("verse-feed",),
-                     cap: int = DEFAULT_CAP) -> DataFrame:
-    """Per-batch word counts over only the records the group has not read yet."""
+                     cap: int = DEFAULT_CAP, positions_table: str | None = None) -> DataFrame:
+    """Per-batch word counts over only the records the group has not read yet.
+
+    With ``positions_table`` the group's position is read from that offsets
+    table when it has one (else from the snapshots), and the position after
+    the run is appended there, so a later run reads only newer records.
+    """
     recs = log_records(spark, base, topics, ["value"])
-    starts = _group_starts(spark, base, recs, group_id, topics)
+    starts = _group_starts(spark, base, recs, group_id, topics, positions_table)
     batched = batches.assign_batches(recs, cap, starts)
+    if positions_table:
+        batched = batched.persist()
+        commit_group_positions(spark, batched, group_id, positions_table)
     words = messages.split_words(batched.select("batch_id", decode_text(F.col("value")).alias("text")))
     return messages.word_counts(words, ["batch_id"])
 
@@ -95,11 +118,17 @@ def managed_offset_ingest(spark: SparkSession, base: str, group_id: str = "inges
 
 
 def standalone_group_consume(spark: SparkSession, base: str, group_id: str = "line-echo",
-                             topic: str = "verse-feed") -> DataFrame:
-    """Every new message of the topic for the group, between fixed markers."""
+                             topic: str = "verse-feed", positions_table: str | None = None) -> DataFrame:
+    """Every new message of the topic for the group, between fixed markers.
+
+    With ``positions_table`` the group's position is committed there after the read.
+    """
     recs = log_records(spark, base, [topic], ["value"])
-    starts = _group_starts(spark, base, recs, group_id, [topic])
+    starts = _group_starts(spark, base, recs, group_id, [topic], positions_table)
     fresh = batches.assign_batches(recs, 1 << 62, starts)
+    if positions_table:
+        fresh = fresh.persist()
+        commit_group_positions(spark, fresh, group_id, positions_table)
     marker = messages.GROUP_MARKER
     return fresh.select("partition", "offset",
                         messages.prefixed(decode_text(F.col("value")), marker, marker).alias("line"))

@@ -162,3 +162,13 @@ def test_merge_upsert_is_idempotent_and_newest(spark, sf001, tmp_path):
     for key, v in single.items():
         if v is not None and not math.isnan(v):
             assert got[key] == v
+
+
+def test_group_consumer_resumes_after_committed_position(spark, sf001, tmp_path):
+    table = str(tmp_path / "positions")
+    first = offset_jobs.group_word_count(spark, sf001, positions_table=table)
+    assert first.count() > 0
+    again = offset_jobs.group_word_count(spark, sf001, positions_table=table)
+    assert again.count() == 0
+    lines = offset_jobs.standalone_group_consume(spark, sf001, group_id="wc-direct", positions_table=table)
+    assert lines.count() == 0
