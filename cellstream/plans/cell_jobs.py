@@ -246,3 +246,21 @@ def member_put_delete_get(spark: SparkSession, base: str, keys: DataFrame | None
         keys = changes(spark, base, "member_cells").select("row_key").distinct()
     fresh = newest(spark, base, "member_cells")
     return cell_views.fetch(fresh, keys, cell_views.MEMBER_CELLS)
+
+
+def port_hourly_bandwidth(spark: SparkSession, base: str) -> DataFrame:
+    """Per port and hour: readings and mean and peak inbound and outbound bandwidth.
+
+    Built on the typed view; hours are whole-hour buckets of the reading
+    instant (the key offset is a whole number of hours, so local and UTC hour
+    boundaries coincide).  Null and NaN readings are left out of each measure.
+    """
+    rows = cell_views.bandwidth_rows(newest(spark, base, "bandwidth_cells", F.col("family") == "bd"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(3600)) * F.lit(3600))
+
+    def clean(c):
+        return F.when(~F.isnan(F.col(c)), F.col(c))
+    return (rows.where(F.col("ts").isNotNull()).groupBy("port", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.avg(clean("bd_in")).alias("avg_in"), F.max(clean("bd_in")).alias("max_in"),
+                 F.avg(clean("bd_out")).alias("avg_out"), F.max(clean("bd_out")).alias("max_out")))

@@ -196,3 +196,11 @@ CELLS_DROP_FAMILY = f"""
 WITH {_DECLARED}, {_resolved('bandwidth_cells')}
 SELECT row_key, family, qualifier, version, value FROM newest WHERE family <> 'meta'
 """
+
+PORT_HOURLY_BANDWIDTH = f"""
+WITH {_DECLARED}, {_resolved('bandwidth_cells')}, {_TYPED_BANDWIDTH}
+SELECT port, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, count(*) AS readings,
+  avg(bd_in) FILTER (WHERE NOT isnan(bd_in)) AS avg_in, max(bd_in) FILTER (WHERE NOT isnan(bd_in)) AS max_in,
+  avg(bd_out) FILTER (WHERE NOT isnan(bd_out)) AS avg_out, max(bd_out) FILTER (WHERE NOT isnan(bd_out)) AS max_out
+FROM typed WHERE ts IS NOT NULL GROUP BY ALL
+"""

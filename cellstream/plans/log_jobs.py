@@ -100,3 +100,17 @@ def heavy_hitter_words(spark: SparkSession, base: str, topics=("verse-feed",), s
     recs = log_records(spark, base, topics, ["value"])
     words = messages.split_words(recs.select(decode_text(F.col("value")).alias("text")))
     return sketches.heavy_hitters(words, "word", support, error)
+
+
+def topic_minute_throughput(spark: SparkSession, base: str) -> DataFrame:
+    """Records, value bytes and active partitions per topic and minute of producer time.
+
+    The per-minute peak over all minutes sizes the rate cap and batch
+    interval; minutes are whole-minute buckets of the record timestamp.
+    """
+    recs = log_records(spark, base, None, ["value", "timestamp"])
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / F.lit(60)) * F.lit(60))
+    return recs.groupBy("topic", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("bytes"),
+        F.countDistinct("partition").alias("partitions"))

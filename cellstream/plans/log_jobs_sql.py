@@ -74,3 +74,10 @@ SELECT topic, "partition", "offset", "timestamp",
   CAST((epoch_us(prior_max) - epoch_us("timestamp")) // 1000 AS BIGINT) AS lag_ms
 FROM w WHERE epoch_us("timestamp") < epoch_us(prior_max) - 60000 * 1000
 """
+
+TOPIC_MINUTE_THROUGHPUT = f"""
+WITH {_RECORDS}
+SELECT topic, to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS minute, count(*) AS records,
+  CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes, count(DISTINCT "partition") AS partitions
+FROM records GROUP BY ALL
+"""
