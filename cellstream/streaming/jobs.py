@@ -216,6 +216,45 @@ def first_start_positions(spark: SparkSession, existing: DataFrame, store: str,
     return spark.read.parquet(store)
 
 
+def commit_positions(df: DataFrame, group_id: str, offsets_table: str) -> None:
+    """Append each partition's next offset after ``df`` to the offsets table.
+
+    Commit ids continue from the table's maximum, so a new checkpoint never
+    reuses them; partitions without rows keep their earlier position.
+    """
+    spark = df.sparkSession
+    table = read_if_exists(spark, offsets_table)
+    base = -1 if table is None else (table.agg(F.max("commit_id")).first()[0] or -1)
+    (df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+     .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
+             F.lit(base + 1).cast("bigint").alias("commit_id"))
+     .write.mode("append").parquet(offsets_table))
+
+
+def group_consume(source: DataFrame, group_id: str, sink: str, offsets_table: str, checkpoint: str,
+                  marker: str = messages.GROUP_MARKER, trigger: str | None = "1 second", hook: Hook = None,
+                  timeout_s: float | None = None):
+    """Consume as a named group: emit each message between markers, commit the position every batch.
+
+    Start the source with ``from_positions`` over the group's current
+    positions so a later run begins after the last committed record.
+    """
+    recs = _records(source)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        call(hook, "start", batch_id)
+        df.persist()
+        lines = df.select("topic", "partition", "offset",
+                          messages.prefixed(decode_text(F.col("value")), marker, marker).alias("line"))
+        sinks.write_batch(lines, sink, batch_id)
+        call(hook, "output", batch_id)
+        commit_positions(df, group_id, offsets_table)
+        df.unpersist()
+        call(hook, "end", batch_id)
+
+    return run(recs, checkpoint, batch, trigger, timeout_s=timeout_s)
+
+
 def managed_ingest(source: DataFrame, group_id: str, lines_sink: str, tagged_sink: str, offsets_table: str,
                    checkpoint: str, trigger: str | None = None, hook: Hook = None):
     """Per batch: lines, constant-keyed values, then each partition's next offset committed.
@@ -224,7 +263,6 @@ def managed_ingest(source: DataFrame, group_id: str, lines_sink: str, tagged_sin
     ids continue from the table's maximum, so a new checkpoint does not
     reuse them.
     """
-    spark = source.sparkSession
     recs = _records(source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -234,12 +272,7 @@ def managed_ingest(source: DataFrame, group_id: str, lines_sink: str, tagged_sin
         sinks.write_batch(messages.split_lines(texts), lines_sink, batch_id)
         sinks.write_batch(messages.tag_constant_key(texts), tagged_sink, batch_id)
         call(hook, "output", batch_id)
-        table = read_if_exists(spark, offsets_table)
-        base = -1 if table is None else (table.agg(F.max("commit_id")).first()[0] or -1)
-        commits = (df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-                   .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
-                           F.lit(base + 1).cast("bigint").alias("commit_id")))
-        commits.write.mode("append").parquet(offsets_table)
+        commit_positions(df, group_id, offsets_table)
         df.unpersist()
         call(hook, "end", batch_id)
 

@@ -40,7 +40,8 @@ def start(stream: DataFrame, checkpoint: str, batch_fn: BatchFn, trigger: str |
 
 def run(stream: DataFrame, checkpoint: str, batch_fn: BatchFn, trigger: str | None = None,
         output_mode: str = "append", timeout_s: float | None = None) -> StreamingQuery:
-    """Start and wait: until drained for ``trigger=None``, else until ``timeout_s`` then stop."""
+    """Start and wait: until drained for ``trigger=None``, else until ``timeout_s`` then stop
+    (a live job with no timeout runs until stopped from elsewhere)."""
     query = start(stream, checkpoint, batch_fn, trigger, output_mode)
     if trigger is None:
         query.awaitTermination()
