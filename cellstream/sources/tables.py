@@ -41,9 +41,12 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_list(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Names of the tables in a database of the catalog (the current one by default)."""
+    """Names of the tables in a database of the catalog (the current one by default).
+
+    Session temporary views, which SHOW TABLES lists in every database, are left out.
+    """
     sql = f"SHOW TABLES IN `{database}`" if database else "SHOW TABLES"
-    return spark.sql(sql).select(F.col("tableName").alias("table_name"))
+    return spark.sql(sql).where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, types: list[tuple[str, str]],
