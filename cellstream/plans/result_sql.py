@@ -10,7 +10,7 @@ from cellstream.plans import (cell_jobs_sql, log_jobs_sql, offset_jobs_sql, oper
                               telemetry_jobs_sql)
 
 
-def oracle_sql_texts() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     out: dict[str, str] = {}
     for module in (log_jobs_sql, offset_jobs_sql, cell_jobs_sql, telemetry_jobs_sql, table_jobs_sql, operator_jobs_sql):
         for name, value in vars(module).items():

@@ -56,4 +56,4 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     sa, sb = pd.Series(a, dtype=object).value_counts(), pd.Series(b, dtype=object).value_counts()
     only_a = [k for k in sa.index if sa[k] != sb.get(k, 0)][:limit]
     only_b = [k for k in sb.index if sb[k] != sa.get(k, 0)][:limit]
-    return f"spark-only {only_a}\noracle-only {only_b}\nsizes {len(a)} vs {len(b)}"
+    return f"spark-only {only_a}\nsql-only {only_b}\nsizes {len(a)} vs {len(b)}"
