@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import batches, log_health, messages, sketches
-from cellstream.session import table_path
+from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import read_log, records
 
 ALL_TOPICS = ("verse-feed", "port-stats", "rack-report")
@@ -81,9 +81,11 @@ def late_records(spark: SparkSession, base: str, lag_ms: int = 60000) -> DataFra
 def undecodable_messages(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Records whose key or value is not valid UTF-8, flagged before any decoding.
 
-    With ``quarantine`` the flagged records are also copied there unchanged.
+    The flagged records are also copied unchanged to ``quarantine`` (a new
+    folder under the checkpoint root when omitted).
     """
     flagged = log_health.undecodable(log_records(spark, base, None, ["key", "value", "timestamp"]))
+    quarantine = quarantine or new_work_dir(spark, "undecodable_quarantine")
     if quarantine:
         flagged.select("topic", "partition", "offset", "key", "value", "timestamp").write.mode("append").parquet(quarantine)
     return flagged.select("topic", "partition", "offset", "bad_key", "bad_value")

@@ -21,11 +21,12 @@ def snapshots(spark: SparkSession, base: str) -> DataFrame:
 def offsets_load(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
     """Each group's stored position per topic and partition from the offset snapshots.
 
-    With ``quarantine`` the malformed items are written there with their snapshot.
+    Malformed items are written with their snapshot to ``quarantine`` (a new
+    folder under the checkpoint root when omitted).
     """
     snaps = snapshots(spark, base)
-    if quarantine:
-        offsets.malformed_items(snaps).write.mode("append").parquet(quarantine)
+    quarantine = quarantine or new_work_dir(spark, "offsets_quarantine")
+    offsets.malformed_items(snaps).write.mode("append").parquet(quarantine)
     return offsets.load_positions(snaps)
 
 

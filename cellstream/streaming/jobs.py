@@ -88,6 +88,27 @@ def unique_texts(source: DataFrame, target: str, checkpoint: str, trigger: str |
     return run(texts, checkpoint, batch, trigger)
 
 
+def batch_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
+                     hook: Hook = None, show: int = 10):
+    """Word counts within each micro-batch; counts never carry over to the next batch.
+
+    Up to ``show`` rows of every batch are printed, the only rows that reach
+    the driver.
+    """
+    texts = _records(source).select(decode_text(F.col("value")).alias("text"))
+    words = messages.split_words(texts)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        call(hook, "start", batch_id)
+        counts = sinks.with_batch(messages.word_counts(df), batch_id)
+        sinks.write_batch(counts.drop("batch_id"), sink, batch_id)
+        if show:
+            sinks.print_first(counts.orderBy("word"), show, f"batch {batch_id}")
+        call(hook, "end", batch_id)
+
+    return run(words, checkpoint, batch, trigger)
+
+
 def running_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
                        hook: Hook = None):
     """Word counts accumulated across batches in checkpointed state.

@@ -172,3 +172,21 @@ def test_group_consumer_resumes_after_committed_position(spark, sf001, tmp_path)
     assert again.count() == 0
     lines = offset_jobs.standalone_group_consume(spark, sf001, group_id="wc-direct", positions_table=table)
     assert lines.count() == 0
+
+
+def test_compacted_gz_families_are_gzip(spark, sf001, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+    target = str(tmp_path / "compacted")
+    cell_jobs.cells_compact(spark, sf001, target=target)
+    for path in glob.glob(f"{target}/family=bd/*.parquet"):
+        assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "GZIP"
+    for path in glob.glob(f"{target}/family=meta/*.parquet"):
+        assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression != "GZIP"
+
+
+def test_history_reload_adds_nothing(spark, sf001, tmp_path):
+    target = str(tmp_path / "offsets")
+    first = offset_jobs.offsets_history_table(spark, sf001, target).count()
+    assert offset_jobs.offsets_history_table(spark, sf001, target).count() == first
