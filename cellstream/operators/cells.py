@@ -90,13 +90,8 @@ def newest_cells(changes: DataFrame) -> DataFrame:
                     F.col("top.value").alias("value")))
 
 
-def visible_versions(changes: DataFrame, limit: int | None = None) -> DataFrame:
-    """Visible versions of every cell ranked newest first, up to ``min(limit, max_versions)``.
-
-    ``changes`` must carry ``max_versions`` (see ``keep_declared``).  Rows are
-    row_key, family, qualifier, version, seq, value, rank.  With a literal
-    limit the rank filter plans as a window group limit before the shuffle.
-    """
+def _visible_per_version(changes: DataFrame) -> DataFrame:
+    """Visible puts, one per (cell, version) -- the highest seq -- with ``top`` = (seq, value)."""
     puts = changes.where((F.col("op") == "put") & F.col("qualifier").isNotNull())
     per_version = puts.groupBy(*CELL, "version").agg(
         F.max(F.struct("seq", "value")).alias("top"), F.first("max_versions").alias("max_versions"))
@@ -104,7 +99,17 @@ def visible_versions(changes: DataFrame, limit: int | None = None) -> DataFrame:
                 .groupBy(*CELL).agg(F.max("version").alias("cell_del")))
     joined = join_small(join_small(per_version, _row_deletes(changes), ROW_FAMILY, "left"),
                         cell_del, CELL, "left")
-    shown = joined.where(_visible(F.col("version")))
+    return joined.where(_visible(F.col("version")))
+
+
+def visible_versions(changes: DataFrame, limit: int | None = None) -> DataFrame:
+    """Visible versions of every cell ranked newest first, up to ``min(limit, max_versions)``.
+
+    ``changes`` must carry ``max_versions`` (see ``keep_declared``).  Rows are
+    row_key, family, qualifier, version, seq, value, rank.  With a literal
+    limit the rank filter plans as a window group limit before the shuffle.
+    """
+    shown = _visible_per_version(changes)
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"))
     ranked = shown.withColumn("rank", F.row_number().over(w))
     if limit is not None:
@@ -137,13 +142,7 @@ def compact(changes: DataFrame, limits: list[int] | None = None) -> DataFrame:
 
 def _all_visible(changes: DataFrame) -> DataFrame:
     """Every visible version of every cell, for families that keep all versions (no ranking)."""
-    puts = changes.where((F.col("op") == "put") & F.col("qualifier").isNotNull())
-    per_version = puts.groupBy(*CELL, "version").agg(F.max(F.struct("seq", "value")).alias("top"))
-    cell_del = (changes.where((F.col("op") == "delete") & F.col("qualifier").isNotNull())
-                .groupBy(*CELL).agg(F.max("version").alias("cell_del")))
-    joined = join_small(join_small(per_version, _row_deletes(changes), ROW_FAMILY, "left"),
-                        cell_del, CELL, "left")
-    return (joined.where(_visible(F.col("version")))
+    return (_visible_per_version(changes)
             .select(*CELL, "version", F.col("top.seq").alias("seq"), F.col("top.value").alias("value")))
 
 

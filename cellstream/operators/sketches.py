@@ -67,6 +67,7 @@ def heavy_hitters(df: DataFrame, item: str, support: float, error: float) -> Dat
     total = (merged.where(F.col("is_total")).agg(F.sum("n").alias("total"))
              .withColumn("_one", F.lit(1)))
     items = merged.where(~F.col("is_total")).withColumn("_one", F.lit(1))
+    # ``total`` is a global aggregate: exactly one row.
     return (items.join(F.broadcast(total), "_one")
             .where(F.col("n") >= F.lit(support - error) * F.col("total"))
             .select(F.col("item").alias(item), F.col("n").cast("double").alias("n_est")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import messages, telemetry
+from cellstream.operators.joins import checked_small
 from cellstream.schemas import RECORD_ID
 from cellstream.sources.tables import read_if_exists
 from cellstream.streaming import sinks
@@ -208,11 +209,11 @@ def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | No
 def from_positions(source: DataFrame, positions: DataFrame) -> DataFrame:
     """Resume each partition at a stored position, inclusive; unknown partitions from their start.
 
-    ``positions`` (topic, partition, next_offset) is small and broadcast to
-    the stream as a static side.
+    ``positions`` (topic, partition, next_offset) has one row per partition;
+    it is broadcast to the stream as a static side once its size is checked.
     """
-    pos = F.broadcast(positions.select("topic", "partition", "next_offset"))
-    return (source.join(pos, ["topic", "partition"], "left")
+    pos, fits = checked_small(positions.select("topic", "partition", "next_offset"))
+    return (source.join(F.broadcast(pos) if fits else pos, ["topic", "partition"], "left")
             .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
             .drop("next_offset"))
 
