@@ -83,12 +83,30 @@ def parse_positions_text(df: DataFrame, text: str = "offsets") -> DataFrame:
                     F.col("o").cast("bigint").alias("next_offset")))
 
 
+def previous_in_order(df: DataFrame, keys: list[str], order: list[str], value: str, bucket, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row just before in ``order`` within ``keys`` (null for the first).
+
+    Rows are ordered within coarse buckets (``bucket`` is non-decreasing in
+    the order); the first row of a bucket takes the last value of the nearest
+    earlier bucket, so no task has to order a whole key.
+    """
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b = b.withColumn(name, F.lag(value).over(within))
+    last = b.groupBy(*keys, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket")
+    carry = last.select(*keys, "_bucket", F.lag("_last").over(earlier).alias("_carry"))
+    out = join_small(b, carry, [*keys, "_bucket"], "left")
+    return out.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_bucket", "_carry")
+
+
 def regressions(snapshots: DataFrame) -> DataFrame:
     """Positions lower than the previous save of the same (group, topic, partition)."""
     per = snapshot_positions(snapshots)
-    w = Window.partitionBy("group_id", "topic", "partition").orderBy("saved_at", "next_offset")
-    return (per.withColumn("previous_offset", F.lag("next_offset").over(w))
-            .where(F.col("next_offset") < F.col("previous_offset"))
+    keys = ["group_id", "topic", "partition"]
+    with_prev = previous_in_order(per, keys, ["saved_at", "next_offset"], "next_offset",
+                                  F.date_trunc("hour", F.col("saved_at")), "previous_offset")
+    return (with_prev.where(F.col("next_offset") < F.col("previous_offset"))
             .select("group_id", "topic", "partition", "saved_at", "previous_offset", "next_offset"))
 
 

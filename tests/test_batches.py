@@ -64,3 +64,15 @@ def test_assign_batches_from_positions(spark):
     got = batches.assign_batches(recs, 50, batches.starts_from_positions(recs, pos))
     per = {r.partition: r.n for r in got.groupBy("partition").agg(F.count("*").alias("n")).collect()}
     assert per == {0: 20, 1: 30}
+
+
+def test_previous_in_order_crosses_buckets(spark):
+    # Positions saved over three hours, with an hour that has no saves for partition 1.
+    rows = [("g", "t", 0, 1, 10), ("g", "t", 0, 1, 20), ("g", "t", 0, 2, 15), ("g", "t", 0, 4, 30),
+            ("g", "t", 1, 1, 5), ("g", "t", 1, 4, 3)]
+    df = spark.createDataFrame(rows, "group_id string, topic string, partition int, hour int, next_offset long")
+    out = offsets.previous_in_order(df, ["group_id", "topic", "partition"], ["hour", "next_offset"],
+                                    "next_offset", F.col("hour"), "prev")
+    got = sorted((r.partition, r.hour, r.next_offset, r.prev) for r in out.collect())
+    assert got == [(0, 1, 10, None), (0, 1, 20, 10), (0, 2, 15, 20), (0, 4, 30, 15),
+                   (1, 1, 5, None), (1, 4, 3, 5)]
