@@ -217,11 +217,16 @@ def working_copy(spark: SparkSession, base: str, table: str, target: str | None
 
 def bandwidth_series_write(spark: SparkSession, base: str, version: int = DEFAULT_WRITE_VERSION,
                            table_dir: str | None = None) -> DataFrame:
-    """Write typed readings as bd cells under their row keys, values as exact text, and append them."""
+    """Write typed readings as bd cells under their row keys, values as exact text, appended to the cell table.
+
+    ``table_dir`` is the bandwidth cell table's change log; when omitted, a
+    working copy of the stored table is made first.  Returns the cells written.
+    """
     readings = spark.read.parquet(table_path(base, "port_bandwidth"))
     puts = _series_puts(readings, version)
-    table_dir = table_dir or new_work_dir(spark, "bandwidth_series")
-    _append_puts(spark, puts, table_dir, 0)
+    table_dir = table_dir or working_copy(spark, base, "bandwidth_cells")
+    top_seq = spark.read.schema(CHANGES).parquet(table_dir).agg(F.max("seq")).first()[0] or 0
+    _append_puts(spark, puts, table_dir, int(top_seq))
     return (spark.read.schema(CHANGES).parquet(table_dir)
             .where(F.col("version") == F.lit(version))
             .select("row_key", "family", "qualifier", "version", "value", "op"))
