@@ -1,5 +1,7 @@
 """Capped batches and commits on the hand-worked backlog: 120 messages in partition 0, 30 in 1, cap 50."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cellstream.operators import batches, offsets
@@ -76,3 +78,20 @@ def test_previous_in_order_crosses_buckets(spark):
     got = sorted((r.partition, r.hour, r.next_offset, r.prev) for r in out.collect())
     assert got == [(0, 1, 10, None), (0, 1, 20, 10), (0, 2, 15, 20), (0, 4, 30, 15),
                    (1, 1, 5, None), (1, 4, 3, 5)]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 300)), min_size=1, max_size=80),
+       st.integers(1, 40))
+def test_ranges_tile_every_partition(spark, offsets_list, cap):
+    rows = [("t", p, o) for p, o in offsets_list]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    got = batches.batch_offset_ranges(df, cap).collect()
+    distinct = {(p, o) for p, o in offsets_list}
+    for p in {p for p, _ in distinct}:
+        mine = sorted((r.from_offset, r.until_offset, r.records) for r in got if r.partition == p)
+        offs = sorted(o for q, o in distinct if q == p)
+        assert mine[0][0] == offs[0] and mine[-1][1] == offs[-1] + 1
+        assert all(a[1] == b[0] for a, b in zip(mine, mine[1:]))
+        assert all(u - f <= cap for f, u, _ in mine)
+        assert sum(n for _, _, n in mine) == len([(q, o) for q, o in offsets_list if q == p])
