@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 from cellstream.sources.tables import read_if_exists
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, compression: str = "snappy") -> None:
-    """Write one batch's rows under ``folder/batch_id=<id>``, replacing an earlier attempt.
+    """Write one batch's rows under ``folder/batch_id=<id>``, idempotently per batch id.
 
-    The write runs in the executors' tasks; a replay of the batch replaces
-    its own folder only, so outputs are idempotent per batch id.
+    The write runs in the executors' tasks.  A replayed batch whose earlier
+    attempt completed (its ``_SUCCESS`` marker exists) is not written again;
+    it is still run to a no-op sink, so the stateful operators of the stream
+    commit their state for the batch.  An attempt that did not complete is
+    replaced by the replay.
     """
-    (df.write.mode("overwrite").option("compression", compression)
-     .parquet(f"{folder.rstrip('/')}/batch_id={batch_id}"))
+    target = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        df.write.format("noop").mode("overwrite").save()
+        return
+    df.write.mode("overwrite").option("compression", compression).parquet(target)
 
 
 def read_batches(spark, folder: str, schema=None) -> DataFrame:
