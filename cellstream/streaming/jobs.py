@@ -54,17 +54,23 @@ def line_echo(source: DataFrame, sink: str, checkpoint: str, trigger: str | None
 
 
 def copy_records(source: DataFrame, sink: str, checkpoint: str, summary: str | None = None,
-                 trigger: str | None = None, hook: Hook = None):
+                 trigger: str | None = None, hook: Hook = None, keyed: bool = False):
     """Copy records to a sink, exactly once across stops and restarts.
 
     Two outputs per batch -- the records and, optionally, a per-partition
     summary -- both keyed by batch id; the checkpoint commit follows them.
+    With ``keyed`` the records are inserted by record identity instead
+    (``sinks.insert_new_records``), which stays exactly-once even when the
+    checkpoint is lost and the stream starts over.
     """
     recs = _records(source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
-        sinks.write_batch(df, sink, batch_id)
+        if keyed:
+            sinks.insert_new_records(df, sink)
+        else:
+            sinks.write_batch(df, sink, batch_id)
         call(hook, "output", batch_id)
         if summary:
             per = df.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("records"),
