@@ -105,14 +105,19 @@ def publish(records_df: DataFrame, folder: str | None = None, bootstrap_servers:
             topic: str | None = None) -> None:
     """Append keyed records to a topic, acknowledged by all in-sync replicas.
 
-    With Kafka, the producer uses ``acks=all``; on the file transport the
-    append is one Parquet write job, committed atomically by Spark's output
+    With Kafka, the producer uses ``acks=all`` and the record's assigned
+    ``partition`` column, when present, is passed to the sink; on the file
+    transport the append is one Parquet write job, committed by Spark's output
     committer, which is the file-system form of an all-replica acknowledgement.
     """
     if bootstrap_servers:
-        (records_df.select("key", "value", *(["topic"] if topic is None else []))
-         .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-         .option("kafka.acks", "all").options(**({"topic": topic} if topic else {})).save())
+        cols = ["key", "value"] + [c for c in ("topic", "partition") if c in records_df.columns
+                                   and not (c == "topic" and topic)]
+        writer = (records_df.select(*cols).write.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers).option("kafka.acks", "all"))
+        if topic:
+            writer = writer.option("topic", topic)
+        writer.save()
         return
     if folder is None:
         raise ValueError("publish needs a folder or Kafka servers")
