@@ -13,18 +13,18 @@ ECHO_PREFIX = "spark streaming producer: "
 GROUP_MARKER = "<" * 41
 
 
-def message_values(log: DataFrame, keep_key: bool = False, decoder=None) -> DataFrame:
+def message_values(log: DataFrame, keep_key: bool = False, decoder=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode record values (and optionally keys) as text, next to the record identity.
 
     ``decoder`` is an optional Column -> Column function applied to the value
-    bytes instead of UTF-8 decoding.
+    bytes instead of UTF-8 decoding; ``carry`` names extra columns to keep,
+    such as ``batch_id``.
     """
     decode = decoder or decode_text
     cols = [F.col("topic"), F.col("partition"), F.col("offset")]
     if keep_key:
-        cols.append(F.col("key").cast("string").alias("key"))
-    return log.select(*cols, decode(F.col("value")).alias("text"),
-                      *[c for c in log.columns if c in ("batch_id",)])
+        cols.append(decode(F.col("key")).alias("key"))
+    return log.select(*cols, decode(F.col("value")).alias("text"), *carry)
 
 
 def split_lines(df: DataFrame, text: str = "text") -> DataFrame:

@@ -49,8 +49,7 @@ def table_list(spark: SparkSession, base: str) -> DataFrame:
 
 def message_values(spark: SparkSession, base: str) -> DataFrame:
     """Every record's key and value decoded as text, next to its identity."""
-    recs = log_records(spark, base, None, ["key", "value"])
-    return recs.select(*RECORD_ID, decode_text(F.col("key")).alias("key"), decode_text(F.col("value")).alias("text"))
+    return messages.message_values(log_records(spark, base, None, ["key", "value"]), keep_key=True)
 
 
 def split_lines(spark: SparkSession, base: str, topics=("rack-report",)) -> DataFrame:
