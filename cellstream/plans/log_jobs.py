@@ -23,16 +23,27 @@ def log_records(spark: SparkSession, base: str, topics=None, columns=None) -> Da
     return records(log)
 
 
-def direct_word_count(spark: SparkSession, base: str, topics=("verse-feed",), cap: int = DEFAULT_CAP) -> DataFrame:
+def direct_word_count(spark: SparkSession, base: str, topics=("verse-feed",), cap: int = DEFAULT_CAP,
+                      show: int = 0) -> DataFrame:
     """Word counts within each capped batch of a text backlog (counts never carry over).
 
     Batch ``(offset - s) div cap`` per partition, text decoded as UTF-8 with
-    replacement, words split on single spaces by Java rules.
+    replacement, words split on single spaces by Java rules.  With ``show``
+    the first rows of every batch (by word) are printed, as the streaming job
+    prints each batch.
     """
     recs = log_records(spark, base, topics, ["value"])
     batched = batches.assign_batches(recs, cap)
     words = messages.split_words(batched.select("batch_id", decode_text(F.col("value")).alias("text")))
-    return messages.word_counts(words, ["batch_id"])
+    counts = messages.word_counts(words, ["batch_id"])
+    if show:
+        show_batches(counts, show)
+    return counts
+
+
+def show_batches(counts: DataFrame, n: int) -> None:
+    """Print up to ``n`` rows of every batch; only those rows reach the driver."""
+    messages.first_n(counts, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").show(1 << 20, False)
 
 
 def batch_offset_ranges(spark: SparkSession, base: str, topics=ALL_TOPICS, cap: int = DEFAULT_CAP) -> DataFrame:

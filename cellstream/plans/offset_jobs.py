@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import batches, messages, offsets
-from cellstream.plans.log_jobs import ALL_TOPICS, DEFAULT_CAP, log_records
+from cellstream.plans.log_jobs import ALL_TOPICS, DEFAULT_CAP, log_records, show_batches
 from cellstream.schemas import SNAPSHOTS
 from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import _topic_list
@@ -91,7 +91,7 @@ def offsets_commit(spark: SparkSession, base: str, group_id: str = "ingest-main"
 
 
 def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct", topics=("verse-feed",),
-                     cap: int = DEFAULT_CAP, positions_table: str | None = None) -> DataFrame:
+                     cap: int = DEFAULT_CAP, positions_table: str | None = None, show: int = 0) -> DataFrame:
     """Per-batch word counts over only the records the group has not read yet.
 
     With ``positions_table`` the group's position is read from that offsets
@@ -105,7 +105,10 @@ def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct"
         batched = batched.persist()
         commit_group_positions(spark, batched, group_id, positions_table)
     words = messages.split_words(batched.select("batch_id", decode_text(F.col("value")).alias("text")))
-    return messages.word_counts(words, ["batch_id"])
+    counts = messages.word_counts(words, ["batch_id"])
+    if show:
+        show_batches(counts, show)
+    return counts
 
 
 def managed_offset_ingest(spark: SparkSession, base: str, group_id: str = "ingest-main", topics=ALL_TOPICS,
