@@ -24,7 +24,7 @@ def log_records(spark: SparkSession, base: str, topics=None, columns=None) -> Da
 
 
 def direct_word_count(spark: SparkSession, base: str, topics=("verse-feed",), cap: int = DEFAULT_CAP,
-                      show: int = 0) -> DataFrame:
+                      show: int = 10) -> DataFrame:
     """Word counts within each capped batch of a text backlog (counts never carry over).
 
     Batch ``(offset - s) div cap`` per partition, text decoded as UTF-8 with

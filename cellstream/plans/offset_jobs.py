@@ -91,13 +91,16 @@ def offsets_commit(spark: SparkSession, base: str, group_id: str = "ingest-main"
 
 
 def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct", topics=("verse-feed",),
-                     cap: int = DEFAULT_CAP, positions_table: str | None = None, show: int = 0) -> DataFrame:
+                     cap: int = DEFAULT_CAP, positions_table: str | None = None, show: int = 10) -> DataFrame:
     """Per-batch word counts over only the records the group has not read yet.
 
-    With ``positions_table`` the group's position is read from that offsets
-    table when it has one (else from the snapshots), and the position after
-    the run is appended there, so a later run reads only newer records.
+    The group's position is read from the offsets table at ``positions_table``
+    when it has one (else from the snapshots), and the position after the run
+    is appended there, so a later run reads only newer records; without a
+    table a new one is made under the checkpoint root.  The first ``show``
+    rows of every batch are printed.
     """
+    positions_table = positions_table or new_work_dir(spark, f"positions_{group_id}")
     recs = log_records(spark, base, topics, ["value"])
     starts = _group_starts(spark, base, recs, group_id, topics, positions_table)
     batched = batches.assign_batches(recs, cap, starts)
