@@ -7,13 +7,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# State store provider shipped with Spark that keeps state in RocksDB.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "cellstream",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Adaptive execution stays on so shuffles are sized at run time and skewed
-    join partitions are split.  The Spark UI is off: jobs run unattended.
+    join partitions are split.  Streaming state (record de-duplication,
+    running totals, latest readings) lives in RocksDB with changelog
+    checkpoints, so state larger than executor memory spills to local disk and
+    each batch uploads only its changes.  The Spark UI is off: jobs run
+    unattended.  Settings in ``conf`` override these.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -22,7 +29,9 @@ def build_session(master: str | None = None, app_name: str = "cellstream",
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
