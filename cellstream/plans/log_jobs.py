@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import batches, log_health, messages, sketches
-from cellstream.session import new_work_dir, table_path
+from cellstream.session import checkpoint_root, new_work_dir, table_path
 from cellstream.sources.log import read_log, records
 
 ALL_TOPICS = ("verse-feed", "port-stats", "rack-report")
@@ -36,14 +36,20 @@ def direct_word_count(spark: SparkSession, base: str, topics=("verse-feed",), ca
     batched = batches.assign_batches(recs, cap)
     words = messages.split_words(batched.select("batch_id", decode_text(F.col("value")).alias("text")))
     counts = messages.word_counts(words, ["batch_id"])
-    if show:
-        show_batches(counts, show)
-    return counts
+    return show_batches(counts, show) if show else counts
 
 
-def show_batches(counts: DataFrame, n: int) -> None:
-    """Print up to ``n`` rows of every batch; only those rows reach the driver."""
-    messages.first_n(counts, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").show(1 << 20, False)
+def show_batches(counts: DataFrame, n: int) -> DataFrame:
+    """Print up to ``n`` rows of every batch and return the counts.
+
+    The counts are computed once and written to the checkpoint folder; the
+    printed rows and the returned result both read that copy instead of
+    counting the log twice.  Only the printed rows reach the driver.
+    """
+    checkpoint_root(counts.sparkSession)
+    done = counts.checkpoint(eager=True)
+    messages.first_n(done, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").show(1 << 20, False)
+    return done
 
 
 def batch_offset_ranges(spark: SparkSession, base: str, topics=ALL_TOPICS, cap: int = DEFAULT_CAP) -> DataFrame:

@@ -109,9 +109,7 @@ def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct"
         commit_group_positions(spark, batched, group_id, positions_table)
     words = messages.split_words(batched.select("batch_id", decode_text(F.col("value")).alias("text")))
     counts = messages.word_counts(words, ["batch_id"])
-    if show:
-        show_batches(counts, show)
-    return counts
+    return show_batches(counts, show) if show else counts
 
 
 def managed_offset_ingest(spark: SparkSession, base: str, group_id: str = "ingest-main", topics=ALL_TOPICS,

@@ -108,9 +108,13 @@ def batch_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: str
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
         counts = sinks.with_batch(messages.word_counts(df), batch_id)
+        if show:
+            # Printed rows come from the same counts as the written ones, computed once.
+            counts = counts.persist()
         sinks.write_batch(counts.drop("batch_id"), sink, batch_id)
         if show:
             sinks.print_first(counts.orderBy("word"), show, f"batch {batch_id}")
+            counts.unpersist()
         call(hook, "end", batch_id)
 
     return run(words, checkpoint, batch, trigger)

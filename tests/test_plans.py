@@ -21,14 +21,19 @@ def test_time_range_query_pushes_key_bounds(spark, sf001):
     assert "LessThan(row_key,20260307000000)" in text
 
 
+def counted_words(spark, base):
+    # With rows printed the job returns its checkpointed counts; the plan that counts them is the one without.
+    return log_jobs.direct_word_count(spark, base, show=0)
+
+
 def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
-    text = plan(log_jobs.direct_word_count(spark, sf001))
+    text = plan(counted_words(spark, sf001))
     assert "EqualTo(topic,verse-feed)" in text
     assert "key:binary" not in text and "timestamp:timestamp" not in text
 
 
 def test_no_python_in_column_jobs(spark, sf001):
-    jobs = [log_jobs.direct_word_count, log_jobs.batch_offset_ranges, log_jobs.late_records,
+    jobs = [counted_words, log_jobs.batch_offset_ranges, log_jobs.late_records,
             offset_jobs.consumer_lag, offset_jobs.managed_offset_ingest, cell_jobs.cells_to_table,
             cell_jobs.cells_visible_versions, telemetry_jobs.telemetry_latest_per_port]
     for job in jobs:
@@ -47,5 +52,5 @@ def test_version_limit_cut_before_shuffle(spark, sf001):
 
 
 def test_aggregates_are_partial_before_shuffle(spark, sf001):
-    text = plan(log_jobs.direct_word_count(spark, sf001))
+    text = plan(counted_words(spark, sf001))
     assert "partial_count" in text
