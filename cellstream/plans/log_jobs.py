@@ -48,10 +48,15 @@ def show_batches(counts: DataFrame, n: int) -> DataFrame:
     """
     checkpoint_root(counts.sparkSession)
     done = counts.checkpoint(eager=True)
-    messages.first_n(done, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").show(1 << 20, False)
+    print_batches(done, n)
     return done
 
 
+def print_batches(counts: DataFrame, n: int) -> None:
+    """Print up to ``n`` rows of every batch, by word; only those rows reach the driver."""
+    messages.first_n(counts, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").show(1 << 20, False)
+
+
 def batch_offset_ranges(spark: SparkSession, base: str, topics=ALL_TOPICS, cap: int = DEFAULT_CAP) -> DataFrame:
     """Offset range and record count of every capped batch in every partition."""
     return batches.batch_offset_ranges(log_records(spark, base, topics), cap)
