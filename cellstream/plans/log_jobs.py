@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import batches, log_health, messages, sketches
-from cellstream.session import checkpoint_root, new_work_dir, table_path
+from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import read_log, records
+from cellstream.sources.tables import written
 
 ALL_TOPICS = ("verse-feed", "port-stats", "rack-report")
 # Cap of the direct-stream jobs: 10 messages per second per partition, 5 s batches.
@@ -42,12 +43,11 @@ def direct_word_count(spark: SparkSession, base: str, topics=("verse-feed",), ca
 def show_batches(counts: DataFrame, n: int) -> DataFrame:
     """Print up to ``n`` rows of every batch and return the counts.
 
-    The counts are computed once and written to the checkpoint folder; the
+    The counts are computed once and written under the checkpoint root; the
     printed rows and the returned result both read that copy instead of
     counting the log twice.  Only the printed rows reach the driver.
     """
-    checkpoint_root(counts.sparkSession)
-    done = counts.checkpoint(eager=True)
+    done = written(counts, "batch_word_counts")
     print_batches(done, n)
     return done
 

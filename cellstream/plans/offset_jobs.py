@@ -9,9 +9,9 @@ from cellstream.functions.text import decode_text
 from cellstream.operators import batches, messages, offsets
 from cellstream.plans.log_jobs import ALL_TOPICS, DEFAULT_CAP, log_records, print_batches
 from cellstream.schemas import SNAPSHOTS
-from cellstream.session import checkpoint_root, new_work_dir, table_path
+from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import _topic_list
-from cellstream.sources.tables import append_new, read_if_exists
+from cellstream.sources.tables import append_new, read_if_exists, written
 
 
 def snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -103,15 +103,14 @@ def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct"
     positions_table = positions_table or new_work_dir(spark, f"positions_{group_id}")
     # Record identities only: starts and new positions need offsets, not payloads.
     ids = log_records(spark, base, topics, ["offset"])
-    checkpoint_root(spark)
     # Fixed before this run's positions are appended, so tasks recomputed after
     # an executor loss still start where this run started.
-    starts = _group_starts(spark, base, ids, group_id, topics, positions_table).checkpoint(eager=True)
+    starts = written(_group_starts(spark, base, ids, group_id, topics, positions_table), f"starts_{group_id}")
     batched = batches.assign_batches(log_records(spark, base, topics, ["value"]), cap, starts)
     words = messages.split_words(batched.select("batch_id", decode_text(F.col("value")).alias("text")))
     # Counted and written before the new positions are stored: a run that
     # fails before its commit is read again in full by the next one.
-    counts = messages.word_counts(words, ["batch_id"]).checkpoint(eager=True)
+    counts = written(messages.word_counts(words, ["batch_id"]), f"word_counts_{group_id}")
     commit_group_positions(spark, batches.assign_batches(ids, cap, starts), group_id, positions_table)
     if show:
         print_batches(counts, show)
