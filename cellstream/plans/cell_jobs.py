@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cellstream.functions.keys import DEFAULT_ZONE, key_port, local_time_bound
 from cellstream.functions.numbers import double_to_text
 from cellstream.operators import cell_views, cells
-from cellstream.operators.joins import join_small
 from cellstream.schemas import CHANGES, FAMILY_CHANGES
 from cellstream.session import new_work_dir, table_path
 from cellstream.sources.tables import append_new
@@ -78,20 +77,23 @@ def cells_compact(spark: SparkSession, base: str, table: str = "bandwidth_cells"
     """Rewrite a change log into the smallest log that reads the same, at a new location.
 
     Each family is stored in its own partition, gzip-compressed where its
-    definition says ``gz``.  Returns the rewritten log read back.
+    definition says ``gz``.  Families sharing a codec are compacted and
+    written together; the family filter reaches the scan, so every pass reads
+    only its own families and nothing is read or computed twice.  Returns the
+    rewritten log read back.
     """
     target = target or new_work_dir(spark, f"{table}_compacted")
-    fams = declared(spark, base, table)
-    # Family definitions are table metadata; their limits become literals of the plan.
-    limits = [r["max_versions"] for r in fams.select("max_versions").distinct().collect()]
-    compacted = cells.compact(resolved_changes(spark, base, table), limits)
+    # Family definitions are table metadata (one row per family); their limits
+    # become literals of the plan and their codecs pick the write of each family.
+    defs = declared(spark, base, table).select("family", "max_versions", "compression").collect()
+    limits = sorted({r["max_versions"] for r in defs})
     codecs = {"gz": "gzip", "none": "snappy"}
-    with_codec = join_small(compacted, fams.select("family", "compression"), "family")
-    with_codec.persist()
     for stored, codec in codecs.items():
-        part = with_codec.where(F.coalesce(F.col("compression"), F.lit("none")) == stored).drop("compression")
+        names = sorted(r["family"] for r in defs if (r["compression"] or "none") == stored)
+        if not names:
+            continue
+        part = cells.compact(resolved_changes(spark, base, table, F.col("family").isin(names)), limits)
         part.write.mode("append").option("compression", codec).partitionBy("family").parquet(target)
-    with_codec.unpersist()
     return spark.read.schema(CHANGES).parquet(target).select(*[f.name for f in CHANGES.fields])
 
 

@@ -131,14 +131,18 @@ def standalone_group_consume(spark: SparkSession, base: str, group_id: str = "li
                              topic: str = "verse-feed", positions_table: str | None = None) -> DataFrame:
     """Every new message of the topic for the group, between fixed markers.
 
-    With ``positions_table`` the group's position is committed there after the read.
+    With ``positions_table`` the lines are written first and the group's
+    position is committed there after them, so a failed run is read again.
     """
-    recs = log_records(spark, base, [topic], ["value"])
-    starts = _group_starts(spark, base, recs, group_id, [topic], positions_table)
-    fresh = batches.assign_batches(recs, 1 << 62, starts)
+    ids = log_records(spark, base, [topic], ["offset"])
+    starts = _group_starts(spark, base, ids, group_id, [topic], positions_table)
     if positions_table:
-        fresh = fresh.persist()
-        commit_group_positions(spark, fresh, group_id, positions_table)
+        starts = written(starts, f"starts_{group_id}")
+    fresh = batches.assign_batches(log_records(spark, base, [topic], ["value"]), 1 << 62, starts)
     marker = messages.GROUP_MARKER
-    return fresh.select("partition", "offset",
-                        messages.prefixed(decode_text(F.col("value")), marker, marker).alias("line"))
+    lines = fresh.select("partition", "offset",
+                         messages.prefixed(decode_text(F.col("value")), marker, marker).alias("line"))
+    if positions_table:
+        lines = written(lines, f"lines_{group_id}")
+        commit_group_positions(spark, batches.assign_batches(ids, 1 << 62, starts), group_id, positions_table)
+    return lines
