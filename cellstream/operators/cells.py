@@ -109,7 +109,10 @@ def visible_versions(changes: DataFrame, limit: int | None = None) -> DataFrame:
     row_key, family, qualifier, version, seq, value, rank.  With a literal
     limit the rank filter plans as a window group limit before the shuffle.
     """
-    shown = _visible_per_version(changes)
+    return _ranked(_visible_per_version(changes), limit)
+
+
+def _ranked(shown: DataFrame, limit: int | None) -> DataFrame:
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"))
     ranked = shown.withColumn("rank", F.row_number().over(w))
     if limit is not None:
@@ -128,24 +131,21 @@ def compact(changes: DataFrame, limits: list[int] | None = None) -> DataFrame:
     window group limit and a cell with very many versions is cut before the
     shuffle.  Families keeping all versions are not ranked at all.
     """
-    unlimited = changes.where(F.col("max_versions") >= ALL_VERSIONS)
-    kept = _all_visible(unlimited)
+    # Visibility is resolved once for all families; the version limit is a
+    # family attribute, so families are split by limit only for the ranking.
+    shown = _visible_per_version(changes)
+    kept = (shown.where(F.col("max_versions") >= ALL_VERSIONS)
+            .select(*CELL, "version", F.col("top.seq").alias("seq"), F.col("top.value").alias("value")))
     if limits is None:
-        parts = [visible_versions(changes.where(F.col("max_versions") < ALL_VERSIONS))]
+        parts = [_ranked(shown.where(F.col("max_versions") < ALL_VERSIONS), None)]
     else:
-        parts = [visible_versions(changes.where(F.col("max_versions") == F.lit(n)), n)
+        parts = [_ranked(shown.where(F.col("max_versions") == F.lit(n)), n)
                  for n in sorted(set(limits)) if n < ALL_VERSIONS]
     for part in parts:
         kept = kept.unionByName(part.drop("rank"))
     return kept.select(*CELL, "version", "value", F.lit("put").alias("op"), "seq")
 
 
-def _all_visible(changes: DataFrame) -> DataFrame:
-    """Every visible version of every cell, for families that keep all versions (no ranking)."""
-    return (_visible_per_version(changes)
-            .select(*CELL, "version", F.col("top.seq").alias("seq"), F.col("top.value").alias("value")))
-
-
 def pivot_cells(newest: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
     """One row per row key with the named cells as columns (null where absent).
 
