@@ -19,7 +19,8 @@ def build_session(master: str | None = None, app_name: str = "cellstream",
     join partitions are split.  Streaming state (record de-duplication,
     running totals, latest readings) lives in RocksDB with changelog
     checkpoints, so state larger than executor memory spills to local disk and
-    each batch uploads only its changes.  The Spark UI is off: jobs run
+    each batch uploads only its changes; the total row count of the state is
+    not tracked, which saves a read before every write.  The Spark UI is off: jobs run
     unattended.  Settings in ``conf`` override these.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -31,7 +32,8 @@ def build_session(master: str | None = None, app_name: str = "cellstream",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+               .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
