@@ -12,9 +12,16 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checked_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize a derived table and report whether it is small enough to broadcast."""
+    """Materialize a derived table and report whether it is small enough to broadcast.
+
+    A table above the bound is released from executor storage again, so a
+    large derived table is not held for the rest of the session; its join
+    then reads it from its plan.
+    """
     kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count() <= max_rows
+    if kept.count() <= max_rows:
+        return kept, True
+    return kept.unpersist(), False
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
