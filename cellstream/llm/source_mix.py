@@ -86,7 +86,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     step = F.greatest(F.ceil(F.col("all") / blocks), F.lit(1))
     sources = (sources.withColumns({"step": step, "one": F.lit(1), "seats": F.round(F.col("all") / step).cast("long"),
-                                    "n_shards": F.greatest(F.ceil(shards * share * F.col("source_size") / F.col("all")),
+                                    "n_shards": F.greatest(F.ceil(shards * share * F.col("source_size") / F.greatest("all", F.lit(1.0))),
                                                            F.lit(1))}))
     quotas = apportion(sources, "one", "source_no", "target", "seats")
     # A source's row count is unknown, but there is one row here per source.
