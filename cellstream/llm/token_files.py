@@ -133,7 +133,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(max_id + 1, np.int64)
         for batch in batches:
-            total += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=max_id + 1)
+            for at in range(0, batch.num_rows, 200):
+                ids = np.frombuffer(b"".join(batch["ids"].slice(at, 200).to_pylist()), kind)
+                total += np.bincount(ids, minlength=max_id + 1)
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(used), "n": pa.array(total[used])})
 
@@ -149,15 +151,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     def to_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = batch["ids"].to_pylist()
-            sizes = np.array([len(x) for x in raw], np.int64) // np.dtype(kind).itemsize
-            data, doc_bytes, at, marked = encode(np.frombuffer(b"".join(raw), kind), sizes, codes, lengths)
-            ends, last = np.cumsum(doc_bytes), np.cumsum(sizes)
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "tokens": pa.array(sizes),
-                "codes": pa.array([data[e - n:e] for e, n in zip(ends, doc_bytes)], pa.binary()),
-                "marks": pa.array([at[e - n:e][marked[e - n:e]].astype("<u8").tobytes()
-                                   for e, n in zip(last, sizes)], pa.binary())})
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+                raw = part["ids"].to_pylist()
+                sizes = np.array([len(x) for x in raw], np.int64) // np.dtype(kind).itemsize
+                data, doc_bytes, at, marked = encode(np.frombuffer(b"".join(raw), kind), sizes, codes, lengths)
+                ends, last = np.cumsum(doc_bytes), np.cumsum(sizes)
+                yield pa.record_batch({
+                    "doc_id": part["doc_id"], "tokens": pa.array(sizes),
+                    "codes": pa.array([data[e - n:e] for e, n in zip(ends, doc_bytes)], pa.binary()),
+                    "marks": pa.array([at[e - n:e][marked[e - n:e]].astype("<u8").tobytes()
+                                       for e, n in zip(last, sizes)], pa.binary())})
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, tokens, first, block, file = [], 0, 0, 0, 0
@@ -199,7 +202,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def to_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, table, widths = canonical_codes(lengths)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 sizes, doc_bytes = np.array(row["doc_tokens"]), np.array(row["doc_bytes"])
                 marks = -(-sizes // EVERY)
                 counts = np.full(int(marks.sum()), EVERY)
