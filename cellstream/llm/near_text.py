@@ -152,7 +152,10 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, trees:
     one_each = sketched.join(nodes, ["text_key", "size"]).where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     shared = one_each.select("node", F.explode("tries").alias("prefix"))
     least = shared.groupBy("prefix").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a < most")
-    proposed = connected(shared.join(least.drop("most"), "prefix").select("a", F.col("node").alias("b")))
+    # A node's smallest nodes are tied to the smallest of them: the same groups with far fewer ties.
+    ties = (shared.join(least.drop("most"), "prefix").groupBy("node")
+            .agg(F.min("a").alias("a"), F.collect_set("a").alias("others")))
+    proposed = connected(ties.select("a", F.explode(F.array_append("others", F.col("node"))).alias("b")))
 
     members = nodes.join(proposed.withColumnRenamed("id", "node"), "node")
     blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).alias("blocks")
