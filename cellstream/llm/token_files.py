@@ -218,10 +218,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     "ids": pa.array([data[4 * (e - n):4 * e] for e, n in zip(ends, sizes)], pa.binary())})
 
     blocks = spark.read.parquet(f"{folder}/blocks")
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    # One row per writing task, so small enough to broadcast.
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = (blocks.groupBy("file").agg(F.sum("n_tokens").alias("n"))
              .select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
     return (blocks.mapInArrow(to_docs, "file int, doc_id long, within long, n_tokens long, ids binary")
-            .join(files, "file").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids"))
+            .join(F.broadcast(files), "file").select("doc_id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "ids"))
 
 
