@@ -202,14 +202,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list
     share = {k: min(1.0, most / n) for k, n in counts.items()}
     picked = rows.where(F.col("draw") < F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)))
     found = (docs.select("doc_id", "text").where("text is not null").join(picked, "doc_id")
-             .select("doc_id", "text", "toxic").toPandas().drop_duplicates("doc_id") if counts else None)
+             .select("doc_id", "text", "toxic").toArrow().to_pandas().drop_duplicates("doc_id") if counts else None)
     if found is None or not len(found):
         return [], np.zeros(0, int), 1.0
     found = found.sort_values("doc_id", key=lambda ids: [zlib.crc32(str(i).encode()) for i in ids])
     return found["text"].tolist(), found["toxic"].to_numpy(int), share.get(1, 1.0) / share.get(0, 1.0)
 
 
-def score(docs: DataFrame, labels: DataFrame, most: int = 6000, texts: DataFrame | None = None) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, most: int = 3000, texts: DataFrame | None = None) -> DataFrame:
     """Score every document for toxicity with a classifier trained on ``labels`` (doc_id, toxic 0 or 1).
 
     The classifier sees text only.  It learns from about ``most`` labelled
