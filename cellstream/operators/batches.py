@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstream.operators.joins import join_small
 
 PARTITION = ["topic", "partition"]
 
@@ -49,7 +48,7 @@ def assign_batches(recs: DataFrame, cap: int, starts: DataFrame | None = None) -
     if cap <= 0:
         raise ValueError("cap must be positive")
     starts = starts if starts is not None else starts_from_log(recs)
-    joined = join_small(recs, starts, PARTITION, "inner")
+    joined = recs.join(starts, PARTITION, "inner")
     return (joined.where(F.col("offset") >= F.col("start_offset"))
             .withColumn("batch_id", F.floor((F.col("offset") - F.col("start_offset")) / F.lit(cap)))
             .drop("start_offset"))
@@ -68,7 +67,7 @@ def batch_offset_ranges(recs: DataFrame, cap: int) -> DataFrame:
                                                 F.floor((F.col("last_offset") - F.col("first_offset"))
                                                         / F.lit(cap)))).alias("batch_id"),
                            F.lit(0).cast("bigint").alias("one"))
-    counted = (join_small(recs.select(*PARTITION, "offset"), bounds, PARTITION)
+    counted = (recs.select(*PARTITION, "offset").join(bounds, PARTITION)
                .select(*PARTITION, "first_offset", "last_offset",
                        F.floor((F.col("offset") - F.col("first_offset")) / F.lit(cap)).alias("batch_id"),
                        F.lit(1).cast("bigint").alias("one")))

@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstream.operators.joins import join_small
 from cellstream.schemas import ALL_VERSIONS, CELL
 
 ROW_FAMILY = ["row_key", "family"]
@@ -56,12 +55,12 @@ def declared_for(family_changes: DataFrame, table_name: str) -> DataFrame:
 
 def keep_declared(changes: DataFrame, declared: DataFrame) -> DataFrame:
     """Changes in declared families, with each family's ``max_versions`` attached."""
-    return join_small(changes, declared.select("family", "max_versions"), "family", "inner")
+    return changes.join(declared.select("family", "max_versions"), "family", "inner")
 
 
 def undeclared(changes: DataFrame, declared: DataFrame) -> DataFrame:
     """Changes whose family is not declared for their table."""
-    return join_small(changes, declared.select("family"), "family", "left_anti")
+    return changes.join(declared.select("family"), "family", "left_anti")
 
 
 def _row_deletes(changes: DataFrame) -> DataFrame:
@@ -79,12 +78,13 @@ def newest_cells(changes: DataFrame) -> DataFrame:
 
     ``changes`` must already be limited to declared families.
     """
-    per_cell = (changes.where(F.col("qualifier").isNotNull())
+    # A put may have a null qualifier; a delete without one is the row's, not a cell's.
+    per_cell = (changes.where((F.col("op") == "put") | F.col("qualifier").isNotNull())
                 .groupBy(*CELL).agg(
                     F.max(F.when(F.col("op") == "put", F.struct("version", "seq", "value"))).alias("top"),
                     F.max(F.when(F.col("op") == "delete", F.col("version"))).alias("cell_del"))
                 .where(F.col("top").isNotNull()))
-    joined = join_small(per_cell, _row_deletes(changes), ROW_FAMILY, "left")
+    joined = per_cell.join(_row_deletes(changes), ROW_FAMILY, "left")
     return (joined.where(_visible(F.col("top.version")))
             .select(*CELL, F.col("top.version").alias("version"), F.col("top.seq").alias("seq"),
                     F.col("top.value").alias("value")))
@@ -92,13 +92,12 @@ def newest_cells(changes: DataFrame) -> DataFrame:
 
 def _visible_per_version(changes: DataFrame) -> DataFrame:
     """Visible puts, one per (cell, version) -- the highest seq -- with ``top`` = (seq, value)."""
-    puts = changes.where((F.col("op") == "put") & F.col("qualifier").isNotNull())
+    puts = changes.where(F.col("op") == "put")
     per_version = puts.groupBy(*CELL, "version").agg(
         F.max(F.struct("seq", "value")).alias("top"), F.first("max_versions").alias("max_versions"))
     cell_del = (changes.where((F.col("op") == "delete") & F.col("qualifier").isNotNull())
                 .groupBy(*CELL).agg(F.max("version").alias("cell_del")))
-    joined = join_small(join_small(per_version, _row_deletes(changes), ROW_FAMILY, "left"),
-                        cell_del, CELL, "left")
+    joined = per_version.join(_row_deletes(changes), ROW_FAMILY, "left").join(cell_del, CELL, "left")
     return joined.where(_visible(F.col("version")))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstream.functions.text import valid_utf8
-from cellstream.operators.joins import join_small
 
 PARTITION = ["topic", "partition"]
 # Offsets per block when a running maximum is computed block by block.
@@ -71,7 +70,7 @@ def prior_max(recs: DataFrame, value: str, block: int = PREFIX_BLOCK) -> DataFra
     block_max = block_max.select(*PARTITION, "_blk", F.max("_blk_max").over(earlier).alias("_before"))
     within = Window.partitionBy(*PARTITION, "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     blk = blk.withColumn("_within", F.max(value).over(within))
-    joined = join_small(blk, block_max, [*PARTITION, "_blk"], "left")
+    joined = blk.join(block_max, [*PARTITION, "_blk"], "left")
     return (joined.withColumn("prior_max", F.greatest("_within", "_before"))
             .drop("_blk", "_within", "_before"))
 

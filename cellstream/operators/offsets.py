@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstream.operators.joins import join_small
 
 SNAPSHOT = ["group_id", "topic", "offsets", "saved_at"]
 ITEM = r"^([0-9]+):([0-9]+)$"
@@ -96,7 +95,7 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], value: s
     last = b.groupBy(*keys, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket")
     carry = last.select(*keys, "_bucket", F.lag("_last").over(earlier).alias("_carry"))
-    out = join_small(b, carry, [*keys, "_bucket"], "left")
+    out = b.join(carry, [*keys, "_bucket"], "left")
     return out.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_bucket", "_carry")
 
 
@@ -137,7 +136,7 @@ def ordered_ids(df: DataFrame, keys: list[str], order: list, bucket, name: str)
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    out = join_small(b, bases, [*keys, "_bucket"])
+    out = b.join(bases, [*keys, "_bucket"])
     return out.withColumn(name, (F.col("_base") + F.col("_rank")).cast("bigint")).drop("_bucket", "_rank", "_base")
 
 
@@ -162,7 +161,7 @@ def consumer_lag(recs: DataFrame, positions: DataFrame, groups: DataFrame) -> Da
            .withColumn("position", F.least(F.greatest(F.coalesce("next_offset", "first_offset"),
                                                       F.col("first_offset")), F.col("end_offset")))
            .select("group_id", "topic", "partition", "end_offset", "position"))
-    unread = (join_small(recs.select("topic", "partition", "offset"), pos, ["topic", "partition"])
+    unread = (recs.select("topic", "partition", "offset").join(pos, ["topic", "partition"])
               .where(F.col("offset") >= F.col("position"))
               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("unread")))
     return (pos.join(unread, ["group_id", "topic", "partition"], "left")

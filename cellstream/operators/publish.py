@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstream.operators.joins import join_small
 
 # Buckets each target partition is numbered in, in parallel.
 NUMBERING_BUCKETS = 64
@@ -40,7 +39,7 @@ def dense_offsets(df: DataFrame, order: list[str], ends: DataFrame | None = None
     if ends is not None:
         bases = (bases.join(ends.select("partition", "end_offset"), "partition", "left")
                  .withColumn("_base", F.col("_base") + F.coalesce("end_offset", F.lit(0))).drop("end_offset"))
-    out = join_small(b, bases, ["partition", "_bucket"])
+    out = b.join(bases, ["partition", "_bucket"])
     return out.withColumn("offset", (F.col("_base") + F.col("_idx")).cast("bigint")).drop("_bucket", "_idx", "_base")
 
 

@@ -10,6 +10,7 @@ from cellstream.functions.numbers import double_to_text
 from cellstream.operators import cell_views, cells
 from cellstream.schemas import CHANGES, FAMILY_CHANGES
 from cellstream.session import new_work_dir, table_path
+from cellstream.sources.cell_store import CODECS
 from cellstream.sources.tables import append_new
 
 CELL_TABLES = ("bandwidth_cells", "member_cells")
@@ -87,11 +88,9 @@ def cells_compact(spark: SparkSession, base: str, table: str = "bandwidth_cells"
     # become literals of the plan and their codecs pick the write of each family.
     defs = declared(spark, base, table).select("family", "max_versions", "compression").collect()
     limits = sorted({r["max_versions"] for r in defs})
-    codecs = {"gz": "gzip", "none": "snappy"}
-    for stored, codec in codecs.items():
-        names = sorted(r["family"] for r in defs if (r["compression"] or "none") == stored)
-        if not names:
-            continue
+    codec_of = {r["family"]: CODECS.get(r["compression"], CODECS["none"]) for r in defs}
+    for codec in sorted(set(codec_of.values())):
+        names = sorted(family for family, own in codec_of.items() if own == codec)
         part = cells.compact(resolved_changes(spark, base, table, F.col("family").isin(names)), limits)
         part.write.mode("append").option("compression", codec).partitionBy("family").parquet(target)
     return spark.read.schema(CHANGES).parquet(target).select(*[f.name for f in CHANGES.fields])

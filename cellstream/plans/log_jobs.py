@@ -53,8 +53,9 @@ def show_batches(counts: DataFrame, n: int) -> DataFrame:
 
 
 def print_batches(counts: DataFrame, n: int) -> None:
-    """Print up to ``n`` rows of every batch, by word; only those rows reach the driver."""
-    messages.first_n(counts, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").show(1 << 20, False)
+    """Print up to ``n`` rows of every batch, by word; the driver holds one partition of those rows at a time."""
+    for row in messages.first_n(counts, n, "batch_id", [F.col("word")]).orderBy("batch_id", "word").toLocalIterator():
+        print(*row, sep="\t")
 
 
 def batch_offset_ranges(spark: SparkSession, base: str, topics=ALL_TOPICS, cap: int = DEFAULT_CAP) -> DataFrame:

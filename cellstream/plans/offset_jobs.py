@@ -68,7 +68,8 @@ def _group_starts(spark: SparkSession, base: str, recs: DataFrame, group_id: str
 def commit_group_positions(spark: SparkSession, read: DataFrame, group_id: str, positions_table: str) -> None:
     """Append the group's next offset for every partition it read, with the next commit id."""
     table = read_if_exists(spark, positions_table)
-    base = -1 if table is None else (table.agg(F.max("commit_id")).first()[0] or -1)
+    last = None if table is None else table.agg(F.max("commit_id")).first()[0]
+    base = -1 if last is None else last
     (read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
      .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
              F.lit(base + 1).cast("bigint").alias("commit_id"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import messages, telemetry
-from cellstream.operators.joins import checked_small
 from cellstream.schemas import RECORD_ID
 from cellstream.sources.tables import read_if_exists
 from cellstream.streaming import sinks
@@ -220,10 +219,9 @@ def from_positions(source: DataFrame, positions: DataFrame) -> DataFrame:
     """Resume each partition at a stored position, inclusive; unknown partitions from their start.
 
     ``positions`` (topic, partition, next_offset) has one row per partition;
-    it is broadcast to the stream as a static side once its size is checked.
+    adaptive execution broadcasts it where it is small.
     """
-    pos, fits = checked_small(positions.select("topic", "partition", "next_offset"))
-    return (source.join(F.broadcast(pos) if fits else pos, ["topic", "partition"], "left")
+    return (source.join(positions.select("topic", "partition", "next_offset"), ["topic", "partition"], "left")
             .where(F.col("offset") >= F.coalesce(F.col("next_offset"), F.lit(0)))
             .drop("next_offset"))
 
@@ -256,7 +254,8 @@ def commit_positions(df: DataFrame, group_id: str, offsets_table: str) -> None:
     """
     spark = df.sparkSession
     table = read_if_exists(spark, offsets_table)
-    base = -1 if table is None else (table.agg(F.max("commit_id")).first()[0] or -1)
+    last = None if table is None else table.agg(F.max("commit_id")).first()[0]
+    base = -1 if last is None else last
     (df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
      .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
              F.lit(base + 1).cast("bigint").alias("commit_id"))

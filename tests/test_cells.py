@@ -34,7 +34,7 @@ def declared(spark, max_versions=10):
 def visible(spark, rows, limit):
     ch = cells.keep_declared(changes_df(spark, rows), declared(spark))
     out = cells.visible_versions(ch, limit).collect()
-    return sorted((r.row_key, r.qualifier, r.version, r.value) for r in out)
+    return sorted(((r.row_key, r.qualifier, r.version, r.value) for r in out), key=str)
 
 
 def test_versions_and_deletes_limit_1(spark):
@@ -99,7 +99,7 @@ def model(rows, limit):
         hide = max(row_del.get(rk, -1), cell_del.get((rk, q), -1))
         shown = sorted((v for v in versions if v > hide), reverse=True)[:limit]
         out += [(rk, q, v, versions[v][1]) for v in shown]
-    return sorted(out)
+    return sorted(out, key=str)
 
 
 change = st.tuples(st.sampled_from(["put", "put", "put", "delete"]), st.sampled_from(["r1", "r2", "R1"]),
@@ -111,7 +111,5 @@ change = st.tuples(st.sampled_from(["put", "put", "put", "delete"]), st.sampled_
 def test_resolution_matches_dictionary_model(spark, ops, limit):
     rows = []
     for seq, (op, rk, q, v, val) in enumerate(ops, start=1):
-        if op == "put" and q is None:
-            q = "a"
         rows.append((seq, op, rk, q, v, None if op == "delete" else val))
     assert visible(spark, rows, limit) == model(rows, limit)

@@ -124,6 +124,8 @@ READINGS = [
     ('{"cNum":"a","portid":"p","data":1.5', None),
     ('{"cNum":"a","portid":"p","data":true}', None),
     ('{"cNum":"a","portid":"p","data":1} x', None),
+    ('{"cNum":"a","portid":"p","data":1}{"x":1}', None),
+    ('{"cNum":"a","portid":"p","data":1} junk }', None),
     ('[1]', None),
     ('', None),
 ]

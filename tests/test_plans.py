@@ -1,5 +1,7 @@
 """Physical plans have the shape the jobs rely on at scale."""
 
+from pyspark.sql import functions as F
+
 from cellstream.plans import cell_jobs, log_jobs, offset_jobs, telemetry_jobs
 
 
@@ -56,27 +58,15 @@ def test_aggregates_are_partial_before_shuffle(spark, sf001):
     assert "partial_count" in text
 
 
-def test_derived_side_is_broadcast_only_below_its_row_bound(spark):
-    from cellstream.operators.joins import join_small
-    big = spark.createDataFrame([(k % 3, k) for k in range(30)] + [(None, 99)], "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "b"), (None, "n")], "k int, tag string").distinct()
-    want = sorted(tuple(r) for r in big.join(small, "k").collect())
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    before = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        # Spark's own size estimate would broadcast tables this small; only the row bound decides here.
-        for k in keys:
-            spark.conf.set(k, "-1")
-        below = join_small(big, small, "k", max_rows=3)
-        above = join_small(big, small, "k", max_rows=2)
-        assert "BroadcastHashJoin" in plan(below)
-        assert "BroadcastHashJoin" not in plan(above)
-        assert not small.storageLevel.useMemory and not small.storageLevel.useDisk
-        assert sorted(tuple(r) for r in below.collect()) == want
-        assert sorted(tuple(r) for r in above.collect()) == want
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+def test_results_follow_a_table_that_grows_and_commit_ids_rise(spark, tmp_path):
+    schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+    path, positions = str(tmp_path / "log_records.parquet"), str(tmp_path / "positions")
+    for start in (100, 200, 300):
+        rows = [("t", 0, start + k, None, b"x", None) for k in range(100)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        found = log_jobs.batch_offset_ranges(spark, str(tmp_path), ["t"]).agg(F.sum("records"), F.count("*")).head()
+        assert tuple(found) == (start, start // 50)
+        offset_jobs.commit_group_positions(spark, spark.read.parquet(path), "g", positions)
+    commits = spark.read.parquet(positions).orderBy("commit_id").collect()
+    assert [(r["commit_id"], r["next_offset"]) for r in commits] == [(0, 200), (1, 300), (2, 400)]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
