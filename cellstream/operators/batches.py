@@ -7,7 +7,7 @@ exact and needs only each partition's start, a small table joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,20 @@ def assign_batches(recs: DataFrame, cap: int, starts: DataFrame | None = None) -
             .drop("start_offset"))
 
 
+def numbered(df: DataFrame, count: Column, name: str, block: int = 1_000_000) -> DataFrame:
+    """Every row of ``df`` once per number from 0 to ``count`` - 1, in column ``name``.
+
+    Long ranges are cut into blocks and dealt over tasks first, so neither a
+    row nor a task holds all numbers of a partition.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (df.withColumn("_last", count.cast("bigint") - 1).where("_last >= 0")
+              .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), "_last", F.lit(block).cast("bigint"))))
+              .repartition(tasks, *PARTITION, "_from"))
+    upto = F.least(F.col("_last"), F.col("_from") + block - 1)
+    return blocks.withColumn(name, F.explode(F.sequence(F.col("_from"), upto))).drop("_last", "_from")
+
+
 def batch_offset_ranges(recs: DataFrame, cap: int) -> DataFrame:
     """Offset range ``[from, until)`` and record count of every batch in every partition.
 
@@ -62,11 +76,8 @@ def batch_offset_ranges(recs: DataFrame, cap: int) -> DataFrame:
     are unioned and summed in one aggregate instead of joined.
     """
     bounds = partition_bounds(recs).select(*PARTITION, "first_offset", "last_offset")
-    ranges = bounds.select(*PARTITION, "first_offset", "last_offset",
-                           F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                F.floor((F.col("last_offset") - F.col("first_offset"))
-                                                        / F.lit(cap)))).alias("batch_id"),
-                           F.lit(0).cast("bigint").alias("one"))
+    n_ranges = F.floor((F.col("last_offset") - F.col("first_offset")) / F.lit(cap)) + 1
+    ranges = numbered(bounds, n_ranges, "batch_id").withColumn("one", F.lit(0).cast("bigint"))
     counted = (recs.select(*PARTITION, "offset").join(bounds, PARTITION)
                .select(*PARTITION, "first_offset", "last_offset",
                        F.floor((F.col("offset") - F.col("first_offset")) / F.lit(cap)).alias("batch_id"),

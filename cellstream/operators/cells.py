@@ -48,6 +48,12 @@ def declared_families(family_changes: DataFrame) -> DataFrame:
                     F.col("c.compression").alias("compression")))
 
 
+def existing_families(family_changes: DataFrame, table_name: str) -> DataFrame:
+    """Families of a table whose latest change is not a drop, whether or not the table's creation is on record."""
+    return (family_changes.where(F.col("table_name") == table_name).groupBy("family")
+            .agg(F.max_by("action", "changed_at").alias("action")).where("action != 'drop'").select("family"))
+
+
 def declared_for(family_changes: DataFrame, table_name: str) -> DataFrame:
     return (declared_families(family_changes).where(F.col("table_name") == table_name)
             .select("family", "max_versions", "compression"))

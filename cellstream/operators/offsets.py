@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellstream.operators.batches import numbered
+
 
 SNAPSHOT = ["group_id", "topic", "offsets", "saved_at"]
 ITEM = r"^([0-9]+):([0-9]+)$"
@@ -174,17 +176,16 @@ def drain_commits(starts: DataFrame, bounds: DataFrame, cap: int, group_id: str)
     """Commits of draining a backlog in capped batches, one row per (topic, batch, partition).
 
     Partition p with start s and last offset e has next offset
-    ``min(s + (b + 1) * cap, e + 1)`` after batch b; a topic runs as many
-    batches as its slowest partition needs, idle partitions keeping their
-    position.
+    ``min(s + (b + 1) * cap, e + 1)`` after batch b, and s if that is lower; a
+    topic runs as many batches as its slowest partition needs, idle partitions
+    keeping their position, even beyond the log's end.
     """
     per = (starts.join(bounds.select("topic", "partition", "last_offset"), ["topic", "partition"])
            .withColumn("need", F.ceil((F.col("last_offset") + 1 - F.col("start_offset")) / F.lit(cap))))
     runs = per.groupBy("topic").agg(F.max("need").alias("n")).where(F.col("n") > 0)
-    grid = per.join(runs, "topic").select(
-        "topic", "partition", "start_offset", "last_offset",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n").cast("bigint") - 1)).alias("batch_id"))
+    grid = numbered(per.join(runs, "topic").select("topic", "partition", "start_offset", "last_offset", "n"),
+                    F.col("n"), "batch_id")
     return grid.select(
         F.lit(group_id).alias("group_id"), "topic", "batch_id", "partition",
-        F.least(F.col("start_offset") + (F.col("batch_id") + 1) * F.lit(cap),
-                F.col("last_offset") + 1).alias("next_offset"))
+        F.greatest("start_offset", F.least(F.col("start_offset") + (F.col("batch_id") + 1) * F.lit(cap),
+                                           F.col("last_offset") + 1)).alias("next_offset"))

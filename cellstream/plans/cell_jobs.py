@@ -101,7 +101,7 @@ def cells_reject_undeclared(spark: SparkSession, base: str) -> DataFrame:
     fc = family_changes(spark, base)
     out = None
     for table in CELL_TABLES:
-        bad = (cells.undeclared(changes(spark, base, table), cells.declared_for(fc, table))
+        bad = (cells.undeclared(changes(spark, base, table), cells.existing_families(fc, table))
                .dropDuplicates(["seq"])
                .select(F.lit(table).alias("table_name"), "seq", "row_key", "family", "qualifier", "version", "op"))
         out = bad if out is None else out.unionByName(bad)

@@ -12,6 +12,7 @@ from cellstream.schemas import SNAPSHOTS
 from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import _topic_list
 from cellstream.sources.tables import append_new, read_if_exists, written
+from cellstream.streaming.jobs import commit_positions, next_commit_id
 
 
 def snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -54,28 +55,20 @@ def offsets_history_table(spark: SparkSession, base: str, target: str | None = N
 
 def _group_starts(spark: SparkSession, base: str, recs: DataFrame, group_id: str, topics,
                   positions_table: str | None = None) -> DataFrame:
+    stored = offsets.load_positions(snapshots(spark, base)).where(F.col("group_id") == group_id)
     table = read_if_exists(spark, positions_table) if positions_table else None
     if table is not None:
-        stored = offsets.current_positions(table).where(F.col("group_id") == group_id)
-    else:
-        stored = offsets.load_positions(snapshots(spark, base)).where(F.col("group_id") == group_id)
+        # Partitions that the table doesn't have yet start from the snapshots.
+        committed = (offsets.current_positions(table).where(F.col("group_id") == group_id)
+                     .select("topic", "partition", F.col("next_offset").alias("committed")))
+        stored = (stored.join(committed, ["topic", "partition"], "full")
+                  .select("topic", "partition", F.coalesce("committed", "next_offset").alias("next_offset")))
     wanted = _topic_list(topics)
     if wanted is not None:
         stored = stored.where(F.col("topic").isin(wanted))
     return batches.starts_from_positions(recs, stored)
 
 
-def commit_group_positions(spark: SparkSession, read: DataFrame, group_id: str, positions_table: str) -> None:
-    """Append the group's next offset for every partition it read, with the next commit id."""
-    table = read_if_exists(spark, positions_table)
-    last = None if table is None else table.agg(F.max("commit_id")).first()[0]
-    base = -1 if last is None else last
-    (read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-     .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
-             F.lit(base + 1).cast("bigint").alias("commit_id"))
-     .write.mode("append").parquet(positions_table))
-
-
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """How far each group is behind the end of every partition of the topics it reads."""
     snaps = snapshots(spark, base)
@@ -84,11 +77,21 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offsets_commit(spark: SparkSession, base: str, group_id: str = "ingest-main", topics=ALL_TOPICS,
-                   cap: int = DEFAULT_CAP) -> DataFrame:
-    """Commits of draining the backlog from the group's position in capped batches."""
+                   cap: int = DEFAULT_CAP, positions_table: str | None = None) -> DataFrame:
+    """Commits of draining the backlog from the group's position in capped batches.
+
+    They are appended to the offsets table at ``positions_table`` (a new one
+    under the checkpoint root when omitted), one commit id per batch, so a
+    later run starts after them.
+    """
+    positions_table = positions_table or new_work_dir(spark, f"positions_{group_id}")
     recs = log_records(spark, base, topics)
-    starts = _group_starts(spark, base, recs, group_id, topics)
-    return offsets.drain_commits(starts, batches.partition_bounds(recs), cap, group_id)
+    starts = _group_starts(spark, base, recs, group_id, topics, positions_table)
+    commits = written(offsets.drain_commits(starts, batches.partition_bounds(recs), cap, group_id), "commits")
+    (commits.select("group_id", "topic", "partition", "next_offset",
+                    (F.col("batch_id") + next_commit_id(spark, positions_table)).alias("commit_id"))
+     .write.mode("append").parquet(positions_table))
+    return commits
 
 
 def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct", topics=("verse-feed",),
@@ -112,20 +115,32 @@ def group_word_count(spark: SparkSession, base: str, group_id: str = "wc-direct"
     # Counted and written before the new positions are stored: a run that
     # fails before its commit is read again in full by the next one.
     counts = written(messages.word_counts(words, ["batch_id"]), f"word_counts_{group_id}")
-    commit_group_positions(spark, batches.assign_batches(ids, cap, starts), group_id, positions_table)
+    commit_positions(batches.assign_batches(ids, cap, starts), group_id, positions_table)
     if show:
         print_batches(counts, show)
     return counts
 
 
 def managed_offset_ingest(spark: SparkSession, base: str, group_id: str = "ingest-main", topics=ALL_TOPICS,
-                          cap: int = DEFAULT_CAP) -> DataFrame:
-    """Lines of every record read from the group's stored positions, in capped batches."""
-    recs = log_records(spark, base, topics, ["value"])
-    starts = _group_starts(spark, base, recs, group_id, topics)
-    batched = batches.assign_batches(recs, cap, starts)
+                          cap: int = DEFAULT_CAP, positions_table: str | None = None,
+                          tagged: str | None = None) -> DataFrame:
+    """Lines of every record read from the group's stored positions, in capped batches.
+
+    The texts under a constant key go to ``tagged``.  After both outputs the
+    new positions are appended to the offsets table at ``positions_table``, so
+    a later run reads only newer records and a failed one is read again.  Both
+    are new folders under the checkpoint root when omitted.
+    """
+    positions_table = positions_table or new_work_dir(spark, f"positions_{group_id}")
+    ids = log_records(spark, base, topics, ["offset"])
+    starts = written(_group_starts(spark, base, ids, group_id, topics, positions_table), f"starts_{group_id}")
+    batched = batches.assign_batches(log_records(spark, base, topics, ["value"]), cap, starts)
     texts = batched.select("topic", "partition", "offset", "batch_id", decode_text(F.col("value")).alias("text"))
-    return messages.split_lines(texts).select("topic", "partition", "offset", "batch_id", "line_no", "line")
+    lines = written(messages.split_lines(texts).select("topic", "partition", "offset", "batch_id", "line_no", "line"),
+                    f"lines_{group_id}")
+    messages.tag_constant_key(texts).write.mode("append").parquet(tagged or new_work_dir(spark, f"tagged_{group_id}"))
+    commit_positions(batches.assign_batches(ids, cap, starts), group_id, positions_table)
+    return lines
 
 
 def standalone_group_consume(spark: SparkSession, base: str, group_id: str = "line-echo",
@@ -145,5 +160,5 @@ def standalone_group_consume(spark: SparkSession, base: str, group_id: str = "li
                          messages.prefixed(decode_text(F.col("value")), marker, marker).alias("line"))
     if positions_table:
         lines = written(lines, f"lines_{group_id}")
-        commit_group_positions(spark, batches.assign_batches(ids, 1 << 62, starts), group_id, positions_table)
+        commit_positions(batches.assign_batches(ids, 1 << 62, starts), group_id, positions_table)
     return lines

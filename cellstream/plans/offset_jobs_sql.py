@@ -81,6 +81,6 @@ starts AS (
 runs AS (SELECT topic, max(CAST(ceil((last_offset + 1 - s) / 50) AS BIGINT)) AS n FROM starts GROUP BY topic),
 grid AS (SELECT s.*, unnest(range(0, r.n)) AS batch_id FROM starts s JOIN runs r USING (topic) WHERE r.n > 0)
 SELECT 'ingest-main' AS group_id, topic, CAST(batch_id AS BIGINT) AS batch_id, "partition",
-  least(s + (batch_id + 1) * 50, last_offset + 1) AS next_offset
+  greatest(s, least(s + (batch_id + 1) * 50, last_offset + 1)) AS next_offset
 FROM grid
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cellstream.operators import publish as pub
 from cellstream.operators import telemetry
@@ -28,34 +29,34 @@ def telemetry_latest_per_port(spark: SparkSession, base: str) -> DataFrame:
     return telemetry.latest_per_port(telemetry.readings(recs))
 
 
-def _publish_and_read(spark: SparkSession, placed: DataFrame, target: str | None, name: str) -> DataFrame:
-    target = target or new_work_dir(spark, name)
-    existing = read_if_exists(spark, target, LOG)
+def _publish(spark: SparkSession, recs: DataFrame, topic: str, partitions: int, target: str | None) -> DataFrame:
+    """Append the records that the topic at ``target`` does not have yet, and read the topic."""
+    target = target or new_work_dir(spark, "published_" + topic)
+    schema = StructType([*LOG.fields, *[StructField(c, LOG[c.removeprefix("source_")].dataType) for c in pub.SOURCE]])
+    existing = read_if_exists(spark, target, schema)
     if existing is not None:
-        placed = placed.join(existing.select("topic", "partition", "offset"),
-                             ["topic", "partition", "offset"], "left_anti")
-    publish(placed.select("topic", "partition", "offset", "key", "value",
-                          F.current_timestamp().alias("timestamp")), folder=target)
+        existing = existing.where(F.col("topic") == topic)
+    placed = pub.repartition_records(recs, topic, partitions, existing)
+    publish(placed.withColumn("timestamp", F.current_timestamp()), folder=target)
     return spark.read.schema(LOG).parquet(target).select("topic", "partition", "offset", "key", "value")
 
 
 def telemetry_publish(spark: SparkSession, base: str, partitions: int = 6, topic: str = "port-readings",
                       target: str | None = None) -> DataFrame:
-    """Readings encoded as keyed JSON messages and appended to a topic; equal keys share a partition."""
+    """Readings encoded as keyed JSON messages and appended to a topic; equal keys share a partition.
+
+    Publishing again to the same ``target`` adds only readings that are new.
+    """
     recs = log_records(spark, base, [telemetry.TOPIC], ["value", "timestamp"])
-    reads = telemetry.readings(recs)
-    msgs = telemetry.encode_reading(reads, topic).select(
-        F.col("partition").alias("_src_partition"), F.col("offset").alias("_src_offset"), "key", "value")
-    order = ["_src_partition", "_src_offset"]
-    placed = pub.dense_offsets(pub.assign_partitions(msgs, partitions, order), order)
-    placed = placed.select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value")
-    return _publish_and_read(spark, placed, target, "published_" + topic)
+    msgs = telemetry.encode_reading(telemetry.readings(recs), telemetry.TOPIC)
+    return _publish(spark, msgs, topic, partitions, target)
 
 
 def topic_repartition_publish(spark: SparkSession, base: str, source: str = "verse-feed",
                               topic: str = "verse-feed-by-key", partitions: int = 12,
                               target: str | None = None) -> DataFrame:
-    """Republish a topic's records to a topic with another partition count, equal keys together."""
-    recs = log_records(spark, base, [source], ["key", "value"])
-    placed = pub.repartition_records(recs, topic, partitions)
-    return _publish_and_read(spark, placed, target, "published_" + topic)
+    """Republish a topic's records to a topic with another partition count, equal keys together.
+
+    Publishing again to the same ``target`` adds only records that are new.
+    """
+    return _publish(spark, log_records(spark, base, [source], ["key", "value"]), topic, partitions, target)

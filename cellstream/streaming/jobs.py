@@ -203,6 +203,11 @@ def telemetry_cells(source: DataFrame, cells_dir: str, quarantine: str, checkpoi
     return run(recs, checkpoint, batch, trigger)
 
 
+def with_streamed_puts(changes: DataFrame, cells_dir: str) -> DataFrame:
+    """A cell table's changes together with the puts that ``telemetry_cells`` appends in ``cells_dir``."""
+    return changes.unionByName(sinks.read_batches(changes.sparkSession, cells_dir).select(*changes.columns))
+
+
 def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None, hook: Hook = None):
     """Records per micro-batch of a capped live stream."""
     recs = _records(source)
@@ -246,19 +251,23 @@ def first_start_positions(spark: SparkSession, existing: DataFrame, store: str,
     return spark.read.parquet(store)
 
 
+def next_commit_id(spark: SparkSession, offsets_table: str) -> int:
+    """One more than the largest commit id in the offsets table; 0 for a new table."""
+    table = read_if_exists(spark, offsets_table)
+    last = None if table is None else table.agg(F.max("commit_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def commit_positions(df: DataFrame, group_id: str, offsets_table: str) -> None:
     """Append each partition's next offset after ``df`` to the offsets table.
 
     Commit ids continue from the table's maximum, so a new checkpoint never
     reuses them; partitions without rows keep their earlier position.
     """
-    spark = df.sparkSession
-    table = read_if_exists(spark, offsets_table)
-    last = None if table is None else table.agg(F.max("commit_id")).first()[0]
-    base = -1 if last is None else last
+    commit_id = next_commit_id(df.sparkSession, offsets_table)
     (df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
      .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
-             F.lit(base + 1).cast("bigint").alias("commit_id"))
+             F.lit(commit_id).cast("bigint").alias("commit_id"))
      .write.mode("append").parquet(offsets_table))
 
 

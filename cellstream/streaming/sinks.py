@@ -52,18 +52,12 @@ def insert_absent(df: DataFrame, target: str, keys: list[str]) -> None:
     fresh.write.mode("append").parquet(target)
 
 
-# Ranges of one batch turned into a pushed-down scan predicate; above this
-# count the ranges are joined instead (dynamic partition pruning still applies).
-MAX_PREDICATE_RANGES = 1000
-
-
 def insert_new_records(df: DataFrame, target: str) -> None:
     """Append records whose (topic, partition, offset) is not yet in ``target``.
 
-    The target is partitioned by topic and partition.  Only the target rows in
-    the batch's own offset range of each partition are read for the
-    anti-join -- partition pruning plus offset bounds pushed to the scan -- so
-    the cost follows the batch, not the target's history, and the sink stays
+    The target is partitioned by topic and partition.  Only target rows in the
+    batch's own offset range of each partition take part in the anti-join, and
+    partitions without records in the batch are pruned.  The sink stays
     exactly-once even if the stream's checkpoint is lost.
     """
     spark = df.sparkSession
@@ -72,17 +66,9 @@ def insert_new_records(df: DataFrame, target: str) -> None:
     fresh = batch
     if existing is not None:
         ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        bounds = ranges.limit(MAX_PREDICATE_RANGES + 1).collect()
-        if len(bounds) <= MAX_PREDICATE_RANGES:
-            cond = F.lit(False)
-            for r in bounds:
-                cond = cond | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                               & F.col("offset").between(r["lo"], r["hi"]))
-            seen = existing.where(cond).select("topic", "partition", "offset")
-        else:
-            seen = (existing.join(F.broadcast(ranges), ["topic", "partition"])
-                    .where(F.col("offset").between(F.col("lo"), F.col("hi")))
-                    .select("topic", "partition", "offset"))
+        seen = (existing.join(ranges, ["topic", "partition"])
+                .where(F.col("offset").between(F.col("lo"), F.col("hi")))
+                .select("topic", "partition", "offset"))
         fresh = batch.join(seen, ["topic", "partition", "offset"], "left_anti")
     fresh.write.mode("append").partitionBy("topic", "partition").parquet(target)
     batch.unpersist()

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cellstream.plans import cell_jobs, log_jobs, offset_jobs, telemetry_jobs
+from cellstream.streaming.jobs import commit_positions
 
 
 def plan(df) -> str:
@@ -66,7 +67,7 @@ def test_results_follow_a_table_that_grows_and_commit_ids_rise(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
         found = log_jobs.batch_offset_ranges(spark, str(tmp_path), ["t"]).agg(F.sum("records"), F.count("*")).head()
         assert tuple(found) == (start, start // 50)
-        offset_jobs.commit_group_positions(spark, spark.read.parquet(path), "g", positions)
+        commit_positions(spark.read.parquet(path), "g", positions)
     commits = spark.read.parquet(positions).orderBy("commit_id").collect()
     assert [(r["commit_id"], r["next_offset"]) for r in commits] == [(0, 200), (1, 300), (2, 400)]
     assert not spark.sparkContext._jsc.getPersistentRDDs()
