@@ -60,8 +60,9 @@ def declared_for(family_changes: DataFrame, table_name: str) -> DataFrame:
 
 
 def keep_declared(changes: DataFrame, declared: DataFrame) -> DataFrame:
-    """Changes in declared families, with each family's ``max_versions`` attached."""
-    return changes.join(declared.select("family", "max_versions"), "family", "inner")
+    """Changes in declared families, with each family's ``max_versions`` attached; a family without a limit keeps one."""
+    limits = declared.select("family", F.coalesce("max_versions", F.lit(1)).alias("max_versions"))
+    return changes.join(limits, "family", "inner")
 
 
 def undeclared(changes: DataFrame, declared: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstream.functions.keys import DEFAULT_ZONE, key_port, local_time_bound
@@ -87,7 +87,7 @@ def cells_compact(spark: SparkSession, base: str, table: str = "bandwidth_cells"
     # Family definitions are table metadata (one row per family); their limits
     # become literals of the plan and their codecs pick the write of each family.
     defs = declared(spark, base, table).select("family", "max_versions", "compression").collect()
-    limits = sorted({r["max_versions"] for r in defs})
+    limits = sorted({1 if r["max_versions"] is None else r["max_versions"] for r in defs})
     codec_of = {r["family"]: CODECS.get(r["compression"], CODECS["none"]) for r in defs}
     for codec in sorted(set(codec_of.values())):
         names = sorted(family for family, own in codec_of.items() if own == codec)
@@ -142,6 +142,15 @@ def _key_range(start: str | None, stop: str | None):
     return cond
 
 
+def _scan_filters(start: str | None, stop: str | None, columns) -> tuple[Column, Column]:
+    """The changes that a scan must read, row deletes included, and the cells that it returns."""
+    wanted = F.lit(False)
+    for family, qualifier in columns:
+        wanted = wanted | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    families = sorted({family for family, _ in columns})
+    return _key_range(start, stop) & F.col("family").isin(families) & (F.col("qualifier").isNull() | wanted), wanted
+
+
 def cells_range_scan(spark: SparkSession, base: str, start: str | None = "20260305",
                      stop: str | None = "20260307", columns=(("bd", "in"),)) -> DataFrame:
     """Visible cells of the chosen columns for keys in [start, stop), in key order.
@@ -149,16 +158,24 @@ def cells_range_scan(spark: SparkSession, base: str, start: str | None = "202603
     Key bounds and families reach the Parquet scan; row deletes of those
     families are kept until the deletes are applied, then the column filter runs.
     """
-    fams = sorted({f for f, _ in columns})
-    wanted = F.lit(False)
-    for fam, qual in columns:
-        wanted = wanted | ((F.col("family") == fam) & (F.col("qualifier") == qual))
-    pre = _key_range(start, stop) & F.col("family").isin(fams) & (F.col("qualifier").isNull() | wanted)
-    fresh = newest(spark, base, "bandwidth_cells", pre).where(wanted)
+    needed, wanted = _scan_filters(start, stop, columns)
+    fresh = newest(spark, base, "bandwidth_cells", needed).where(wanted)
     return (fresh.select("row_key", "family", "qualifier", "version", "value")
             .orderBy("row_key", "family", "qualifier"))
 
 
+def cells_scan_versions(spark: SparkSession, base: str, start: str | None = "20260305",
+                        stop: str | None = "20260307", columns=(("bd", "in"),), limit: int = 3) -> DataFrame:
+    """Up to ``limit`` visible versions of each chosen cell for keys in [start, stop), in key order, newest first.
+
+    A family's own version limit holds too.  The scan is filtered as in ``cells_range_scan``.
+    """
+    needed, wanted = _scan_filters(start, stop, columns)
+    shown = cells.visible_versions(resolved_changes(spark, base, "bandwidth_cells", needed), limit).where(wanted)
+    return (shown.select("row_key", "family", "qualifier", "version", "value", F.col("rank").cast("int"))
+            .orderBy("row_key", "family", "qualifier", "rank"))
+
+
 def bandwidth_time_range_query(spark: SparkSession, base: str, start_local: str = "2026-03-05 00:00:00",
                                stop_local: str = "2026-03-07 00:00:00", zone: str = DEFAULT_ZONE) -> DataFrame:
     """Typed readings for a local-time window, read through row-key bounds built from it."""

@@ -113,6 +113,19 @@ WHERE row_key >= '20260305' AND row_key < '20260307' AND family = 'bd' AND quali
 ORDER BY row_key, family, qualifier
 """
 
+CELLS_SCAN_VERSIONS = f"""
+WITH {_DECLARED}, {_resolved('bandwidth_cells')},
+versions AS (
+  SELECT * FROM vis WHERE row_key >= '20260305' AND row_key < '20260307' AND family = 'bd' AND qualifier = 'in'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier, version ORDER BY seq DESC) = 1),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS INTEGER) AS rank
+  FROM versions)
+SELECT row_key, family, qualifier, version, value, rank FROM ranked
+WHERE rank <= least(3, coalesce(max_versions, 1))
+ORDER BY row_key, family, qualifier, rank
+"""
+
 CELLS_REJECT_UNDECLARED = f"""
 WITH {_DECLARED},
 allc AS (

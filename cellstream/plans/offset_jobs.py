@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellstream.functions.text import decode_text
 from cellstream.operators import batches, messages, offsets
 from cellstream.plans.log_jobs import ALL_TOPICS, DEFAULT_CAP, log_records, print_batches
-from cellstream.schemas import SNAPSHOTS
+from cellstream.schemas import RECORD_ID, SNAPSHOTS
 from cellstream.session import new_work_dir, table_path
 from cellstream.sources.log import _topic_list
 from cellstream.sources.tables import append_new, read_if_exists, written
@@ -126,11 +126,31 @@ def managed_offset_ingest(spark: SparkSession, base: str, group_id: str = "inges
                           tagged: str | None = None) -> DataFrame:
     """Lines of every record read from the group's stored positions, in capped batches.
 
-    The texts under a constant key go to ``tagged``.  After both outputs the
-    new positions are appended to the offsets table at ``positions_table``, so
-    a later run reads only newer records and a failed one is read again.  Both
-    are new folders under the checkpoint root when omitted.
+    The texts under a constant key are appended at ``tagged``.  After both
+    outputs the new positions are appended to the offsets table at
+    ``positions_table``, so a later run reads only newer records and a failed
+    one is read again.  Both are new folders under the checkpoint root when omitted.
     """
+    lines, texts = _managed_ingest(spark, base, group_id, topics, cap, positions_table, tagged)
+    return lines
+
+
+def managed_offset_ingest_side_output(spark: SparkSession, base: str, group_id: str = "ingest-main",
+                                      topics=ALL_TOPICS, cap: int = DEFAULT_CAP, positions_table: str | None = None,
+                                      tagged: str | None = None) -> DataFrame:
+    """The side output of ``managed_offset_ingest``: every record read, with the constant key 1 and its whole text.
+
+    Holds all that was ever appended at ``tagged``, once each: a run that
+    failed before its commit is read again, and its records are the same.
+    """
+    lines, texts = _managed_ingest(spark, base, group_id, topics, cap, positions_table, tagged)
+    return texts.dropDuplicates(RECORD_ID)
+
+
+def _managed_ingest(spark: SparkSession, base: str, group_id: str, topics, cap: int, positions_table: str | None,
+                    tagged: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write lines and constant-keyed texts, then commit; returns both as written."""
+    tagged = tagged or new_work_dir(spark, f"tagged_{group_id}")
     positions_table = positions_table or new_work_dir(spark, f"positions_{group_id}")
     ids = log_records(spark, base, topics, ["offset"])
     starts = written(_group_starts(spark, base, ids, group_id, topics, positions_table), f"starts_{group_id}")
@@ -138,9 +158,10 @@ def managed_offset_ingest(spark: SparkSession, base: str, group_id: str = "inges
     texts = batched.select("topic", "partition", "offset", "batch_id", decode_text(F.col("value")).alias("text"))
     lines = written(messages.split_lines(texts).select("topic", "partition", "offset", "batch_id", "line_no", "line"),
                     f"lines_{group_id}")
-    messages.tag_constant_key(texts).write.mode("append").parquet(tagged or new_work_dir(spark, f"tagged_{group_id}"))
+    (texts.select("topic", "partition", "offset", "batch_id", F.lit(1).alias("key"), "text")
+     .write.mode("append").parquet(tagged))
     commit_positions(batches.assign_batches(ids, cap, starts), group_id, positions_table)
-    return lines
+    return lines, spark.read.parquet(tagged)
 
 
 def standalone_group_consume(spark: SparkSession, base: str, group_id: str = "line-echo",

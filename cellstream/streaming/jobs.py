@@ -8,15 +8,24 @@ dropped with streaming de-duplication, whose state lives in the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cellstream.functions.text import decode_text
 from cellstream.operators import messages, telemetry
 from cellstream.schemas import RECORD_ID
 from cellstream.sources.tables import read_if_exists
 from cellstream.streaming import sinks
-from cellstream.streaming.runner import Hook, call, run
+from cellstream.streaming.runner import Hook, call, run, start
+
+# Called as writer(records, call_id); yields the record batches that it has written.
+PartitionWriter = Callable[[Iterator[pa.RecordBatch], str], Iterator[pa.RecordBatch]]
 
 
 def _records(source: DataFrame) -> DataFrame:
@@ -59,15 +68,16 @@ def copy_records(source: DataFrame, sink: str, checkpoint: str, summary: str | N
     Two outputs per batch -- the records and, optionally, a per-partition
     summary -- both keyed by batch id; the checkpoint commit follows them.
     With ``keyed`` the records are inserted by record identity instead
-    (``sinks.insert_new_records``), which stays exactly-once even when the
-    checkpoint is lost and the stream starts over.
+    (``sinks.unseen_records``), which stays exactly-once even when the
+    checkpoint is lost and the stream starts over, and needs no streaming state.
     """
-    recs = _records(source)
+    recs = source if keyed else _records(source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
+        df = df.dropDuplicates(RECORD_ID).persist() if keyed else df.persist()
         if keyed:
-            sinks.insert_new_records(df, sink)
+            sinks.append_records(sinks.unseen_records(df, sink), sink)
         else:
             sinks.write_batch(df, sink, batch_id)
         call(hook, "output", batch_id)
@@ -76,6 +86,7 @@ def copy_records(source: DataFrame, sink: str, checkpoint: str, summary: str | N
                                                       F.min("offset").alias("from_offset"),
                                                       (F.max("offset") + 1).alias("until_offset"))
             sinks.write_batch(per, summary, batch_id)
+        df.unpersist()
         call(hook, "end", batch_id)
 
     return run(recs, checkpoint, batch, trigger)
@@ -208,6 +219,36 @@ def with_streamed_puts(changes: DataFrame, cells_dir: str) -> DataFrame:
     return changes.unionByName(sinks.read_batches(changes.sparkSession, cells_dir).select(*changes.columns))
 
 
+def partition_writes(source: DataFrame, writer: PartitionWriter, receipts: str, checkpoint: str,
+                     interval: str = "10 seconds", hook: Hook = None) -> StreamingQuery:
+    """Start a stream that hands every batch to ``writer``, called once per partition on the executors.
+
+    The writer gets the partition's records as Arrow batches (topic,
+    partition, offset, msg) and an id of the call; a retried call has the same
+    id.  It yields a batch for every batch of records that it has written, and
+    these receipts are stored with ``batch_id`` and ``call_id`` under
+    ``receipts``.  Records with a receipt are not handed out again, whether
+    they come as copies or in a replayed batch; so no streaming state is kept.
+    A batch starts at each ``interval`` until the returned query is stopped.
+    """
+    texts = source.select(*RECORD_ID, decode_text(F.col("value")).alias("msg"))
+    schema = StructType([*texts.schema.fields, StructField("call_id", StringType())])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        call(hook, "start", batch_id)
+        fresh = sinks.unseen_records(df.dropDuplicates(RECORD_ID), receipts)
+
+        def write(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            call_id = f"{batch_id}-{TaskContext.get().partitionId()}"
+            for done in writer(records, call_id):
+                yield done.append_column("call_id", pa.array([call_id] * done.num_rows, pa.string()))
+
+        sinks.append_records(sinks.with_batch(fresh.mapInArrow(write, schema), batch_id), receipts)
+        call(hook, "end", batch_id)
+
+    return start(texts, checkpoint, batch, interval)
+
+
 def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None, hook: Hook = None):
     """Records per micro-batch of a capped live stream."""
     recs = _records(source)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellstream.schemas import RECORD_ID
 from cellstream.sources.tables import read_if_exists
 
 
@@ -52,26 +53,24 @@ def insert_absent(df: DataFrame, target: str, keys: list[str]) -> None:
     fresh.write.mode("append").parquet(target)
 
 
-def insert_new_records(df: DataFrame, target: str) -> None:
-    """Append records whose (topic, partition, offset) is not yet in ``target``.
+def unseen_records(batch: DataFrame, target: str) -> DataFrame:
+    """Records of ``batch`` whose (topic, partition, offset) is not yet in ``target``.
 
-    The target is partitioned by topic and partition.  Only target rows in the
-    batch's own offset range of each partition take part in the anti-join, and
-    partitions without records in the batch are pruned.  The sink stays
-    exactly-once even if the stream's checkpoint is lost.
+    ``target`` is partitioned by topic and partition (``append_records``).
+    Only its rows in the batch's own offset range of each partition take part
+    in the anti-join, and partitions without records in the batch are pruned.
     """
-    spark = df.sparkSession
-    batch = df.dropDuplicates(["topic", "partition", "offset"]).persist()
-    existing = read_if_exists(spark, target)
-    fresh = batch
-    if existing is not None:
-        ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        seen = (existing.join(ranges, ["topic", "partition"])
-                .where(F.col("offset").between(F.col("lo"), F.col("hi")))
-                .select("topic", "partition", "offset"))
-        fresh = batch.join(seen, ["topic", "partition", "offset"], "left_anti")
-    fresh.write.mode("append").partitionBy("topic", "partition").parquet(target)
-    batch.unpersist()
+    existing = read_if_exists(batch.sparkSession, target)
+    if existing is None:
+        return batch
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    seen = (existing.join(ranges, ["topic", "partition"])
+            .where(F.col("offset").between(F.col("lo"), F.col("hi"))).select(*RECORD_ID))
+    return batch.join(seen, RECORD_ID, "left_anti")
+
+
+def append_records(df: DataFrame, target: str) -> None:
+    df.write.mode("append").partitionBy("topic", "partition").parquet(target)
 
 
 def print_first(df: DataFrame, n: int = 10, banner: str | None = None) -> None:

@@ -1,11 +1,13 @@
 """Jobs run again after their log has grown: nothing is lost, repeated or reordered."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from cellstream.operators import cells, telemetry
+from cellstream.operators import cells, messages, telemetry
 from cellstream.plans import cell_jobs, offset_jobs, telemetry_jobs
 from cellstream.schemas import LOG, SNAPSHOTS
 from cellstream.streaming import jobs, sinks
+from tests.compare import rows_of_spark
 
 
 def grow(spark, folder, first, last, topic="verse-feed"):
@@ -67,3 +69,42 @@ def test_streamed_readings_show_in_the_cell_table(spark, sf001, tmp_path):
     assert puts.select("seq").distinct().count() == puts.count() > 0
     assert shown.where("family = 'bd' and qualifier = 'in'").join(keys, "row_key").count() == keys.count()
     puts.unpersist()
+
+
+def test_side_output_holds_every_record_read_once(spark, sf001, tmp_path):
+    table, tagged = str(tmp_path / "positions"), str(tmp_path / "tagged")
+    texts = offset_jobs.managed_offset_ingest_side_output(spark, sf001, positions_table=table, tagged=tagged)
+    assert [r[0] for r in texts.select("key").distinct().collect()] == [1]
+    names = ["topic", "partition", "offset", "batch_id", "line_no", "line"]
+    lines = messages.split_lines(texts.drop("key")).select(*names)
+    whole = offset_jobs.managed_offset_ingest(spark, sf001).select(*names)
+    assert rows_of_spark(lines) == rows_of_spark(whole)
+    again = offset_jobs.managed_offset_ingest_side_output(spark, sf001, positions_table=table, tagged=tagged)
+    assert again.count() == texts.count() > 0
+
+
+def test_writer_gets_every_record_once_per_partition(spark, tmp_path):
+    grow(spark, str(tmp_path), 0, 60)
+    log, receipts = f"{tmp_path}/log_records.parquet", str(tmp_path / "receipts")
+
+    def run(checkpoint, writer, hook=None):
+        source = spark.readStream.schema(LOG).parquet(log)
+        query = jobs.partition_writes(source, writer, receipts, str(tmp_path / checkpoint), "1 second", hook)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def stop(stage, batch_id):
+        if stage == "end":
+            raise RuntimeError("stopped before the batch was committed")
+
+    with pytest.raises(Exception, match="stopped before"):
+        run("first", lambda records, call_id: records, stop)
+    run("first", lambda records, call_id: records)
+    grow(spark, str(tmp_path), 40, 90)  # 20 copies and 30 new records
+    run("first", lambda records, call_id: records)
+    run("lost", lambda records, call_id: records)  # a new checkpoint reads everything again
+    rows = spark.read.parquet(receipts).collect()
+    assert sorted(r.offset for r in rows) == list(range(90))
+    assert len({r.call_id for r in rows}) == len({(r.call_id, r.batch_id) for r in rows})
