@@ -24,7 +24,8 @@ def pruned_graph(rows: np.ndarray, nearest: int = 32, degree: int = 16, slack: f
 
     Each row looks at its ``nearest`` others.  It takes the closest one, drops
     those that are ``slack`` times closer to that one than to the row, and goes
-    on with the rest.  Edges run both ways, so every row can be reached.
+    on with the rest.  Edges run both ways.  More than ``nearest`` rows that lie
+    close together may have no edge to the others (see ``parts``).
     """
     n, nearest = len(rows), min(nearest, len(rows) - 1)
     if nearest < 1:
@@ -49,22 +50,35 @@ def pruned_graph(rows: np.ndarray, nearest: int = 32, degree: int = 16, slack: f
     return np.unique(np.concatenate([there, there[:, ::-1]]), axis=0)
 
 
-def range_search(rows: np.ndarray, table: np.ndarray, queries: np.ndarray, least: float, beam: int = 24,
-                 slack: float = 0.15) -> Iterator[tuple[int, np.ndarray]]:
-    """For every query (a row number), the rows whose cosine with it is ``least`` or more.
+def parts(table: np.ndarray) -> np.ndarray:
+    """For every row of a table of neighbours, the smallest row that edges lead to."""
+    label = np.arange(len(table))
+    while True:
+        lower = np.minimum(label, label[table].min(1))
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
 
-    All searches start at the medoid, the row closest to the mean.  Each step
-    follows the closest row that was seen but not yet followed.  A search ends
-    when that row is outside the ``beam`` closest; within ``slack`` of the
-    range it goes on, so a range of any size is walked to its edge.  ``table``
-    holds every row's neighbours, filled up with the row itself.
+
+def range_search(rows: np.ndarray, table: np.ndarray, queries: np.ndarray, starts: np.ndarray, least: float,
+                 beam: int = 24, slack: float = 0.15) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query number, row number) whose cosine is ``least`` or more, found in a connected graph.
+
+    A search starts at the medoid, the row closest to the mean, and at the
+    query's row in ``starts``.  Each step follows the closest row that was seen
+    but not yet followed.  A search ends when that row is outside the ``beam``
+    closest; within ``slack`` of the range it goes on, so a range of any size is
+    walked to its edge.  ``table`` holds every row's neighbours, filled up with
+    the row itself.
     """
     medoid = int(np.argmax(rows @ rows.mean(0)))
     for at in range(0, len(queries), 256):
         own = queries[at:at + 256]
         seen = np.full((len(own), len(rows)), -2.0)
-        open_ = np.full((len(own), len(rows)), -2.0)
-        seen[:, medoid] = open_[:, medoid] = rows[own] @ rows[medoid]
+        for start in (np.full(len(own), medoid), np.where(starts[at:at + 256] < 0, medoid, starts[at:at + 256])):
+            seen[np.arange(len(own)), start] = np.einsum("qd,qd->q", own, rows[start])
+        open_ = seen.copy()
         live = np.arange(len(own))
         while len(live):
             best = open_[live].argmax(1)
@@ -76,12 +90,32 @@ def range_search(rows: np.ndarray, table: np.ndarray, queries: np.ndarray, least
                 break
             near = table[best]
             new = seen[live[:, None], near] == -2
-            likeness = np.einsum("qkd,qd->qk", rows[near], rows[own[live]])
+            likeness = np.einsum("qkd,qd->qk", rows[near], own[live])
             seen[live[:, None], near] = likeness
             open_[live[:, None], near] = np.where(new, likeness, open_[live[:, None], near])
             open_[live, best] = -2
-        for query, found in zip(own, seen):
-            yield int(query), np.flatnonzero(found >= least)
+        query, found = np.nonzero(seen >= least)
+        yield query + at, found
+
+
+def near_rows(rows: np.ndarray, table: np.ndarray, least: float, small: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of row numbers whose cosine is ``least`` or more, each row being searched for in every part of the graph.
+
+    Rows in parts of up to ``small`` rows are compared directly, which costs
+    less than walking each of these parts.
+    """
+    label = parts(table)
+    size = np.bincount(label, minlength=len(rows))
+    few = np.flatnonzero(size[label] <= small)
+    for at in range(0, len(rows) if len(few) else 0, 256):
+        query, found = np.nonzero(rows[at:at + 256] @ rows[few].T >= least)
+        yield query + at, few[found]
+    for part in np.flatnonzero(size > small):
+        inside = np.flatnonzero(label == part)
+        place = np.full(len(rows), -1)
+        place[inside] = np.arange(len(inside))
+        for query, found in range_search(rows[inside], place[table[inside]], rows, place, least):
+            yield query, inside[found]
 
 
 def link_pairs(vectors: DataFrame, least: float, overlap: int, shard_rows: int, most_shards: int) -> DataFrame:
@@ -123,11 +157,9 @@ def link_pairs(vectors: DataFrame, least: float, overlap: int, shard_rows: int,
             table = np.repeat(np.arange(len(rows))[:, None], max(1, max(map(len, near))), 1)
             for i, found in enumerate(near):
                 table[i, :len(found)] = found
-            for query, found in range_search(vectors, table, np.arange(len(rows)), least):
-                found = found[found != query]
-                if len(found):
-                    yield pa.record_batch([pa.array(np.minimum(nodes[query], nodes[found])),
-                                           pa.array(np.maximum(nodes[query], nodes[found]))], ["a", "b"])
+            for one, other in near_rows(vectors, table, least):
+                one, other = nodes[one[one != other]], nodes[other[one != other]]
+                yield pa.record_batch([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
 
     # The united lists join edges that different shards found between the same rows.
     return (in_groups(dealt.join(lists, "node", "left").select("shard", "node", "vector", "near"), "shard")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellstream.llm import near_text
 from cellstream.llm.near_text import near_copies, one_per_group, shingles
 from cellstream.llm.shared import connected
-from cellstream.llm.vector_graph import near_vectors
+from cellstream.llm.vector_graph import link_pairs, near_vectors
 
 
 def groups_of(n, linked):
@@ -70,6 +70,17 @@ def test_vectors_are_linked_at_the_threshold_only(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_groups_larger_than_a_neighbour_list_keep_their_links(spark):
+    rng = np.random.default_rng(3)
+    sizes = [40, 40, 45, 60, 300]
+    vectors = np.repeat(np.eye(16)[:len(sizes)], sizes, 0) + rng.normal(size=(sum(sizes), 16)) * 0.02
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "node long, vector binary")
+    assert link_pairs(nodes, 0.9, 4, 800, 16).count() == sum(n * (n - 1) // 2 for n in sizes)
+    found = near_vectors(table).groupBy("component_id", "n_links").count().collect()
+    assert sorted(tuple(r) for r in found) == [(sum(sizes[:i]), n - 1, n) for i, n in enumerate(sizes)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = connected(spark.createDataFrame(links, "a long, b long")).groupBy("component").agg(F.count("*").alias("n"))
