@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,61 +51,62 @@ def pruned_graph(rows: np.ndarray, nearest: int = 32, degree: int = 16, slack: f
     return np.unique(np.concatenate([there, there[:, ::-1]]), axis=0)
 
 
-def parts(table: np.ndarray) -> np.ndarray:
-    """For every row of a table of neighbours, the smallest row that edges lead to."""
-    label = np.arange(len(table))
+def parts(n: int, edges: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows, the smallest row that ``edges`` (both ways) lead to."""
+    label = np.arange(n)
     while True:
-        lower = np.minimum(label, label[table].min(1))
+        lower = label.copy()
+        np.minimum.at(lower, edges[:, 0], label[edges[:, 1]])
         lower = lower[lower]
         if (lower == label).all():
             return label
         label = lower
 
 
-def range_search(rows: np.ndarray, table: np.ndarray, queries: np.ndarray, starts: np.ndarray, least: float,
+def range_search(rows: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, least: float,
                  beam: int = 24, slack: float = 0.15) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query number, row number) whose cosine is ``least`` or more, found in a connected graph.
 
     A search starts at the medoid, the row closest to the mean, and at the
-    query's row in ``starts``.  Each step follows the closest row that was seen
-    but not yet followed.  A search ends when that row is outside the ``beam``
-    closest; within ``slack`` of the range it goes on, so a range of any size is
-    walked to its edge.  ``table`` holds every row's neighbours, filled up with
-    the row itself.
+    query's row in ``starts`` (-1: none).  Each step follows the rows that were
+    seen but not yet followed, if they are among the ``beam`` closest or within
+    ``slack`` of the range, so a range of any size is walked to its edge.
     """
+    edges = edges[np.argsort(edges[:, 0], kind="stable")]
+    degree = np.bincount(edges[:, 0], minlength=len(rows))
+    first = np.cumsum(degree) - degree
     medoid = int(np.argmax(rows @ rows.mean(0)))
-    for at in range(0, len(queries), 256):
-        own = queries[at:at + 256]
+    for at in range(0, len(queries), 64):
+        own = queries[at:at + 64]
         seen = np.full((len(own), len(rows)), -2.0)
-        for start in (np.full(len(own), medoid), np.where(starts[at:at + 256] < 0, medoid, starts[at:at + 256])):
-            seen[np.arange(len(own)), start] = np.einsum("qd,qd->q", own, rows[start])
-        open_ = seen.copy()
-        live = np.arange(len(own))
-        while len(live):
-            best = open_[live].argmax(1)
-            value = open_[live, best]
-            edge = -np.partition(-seen[live], beam, 1)[:, beam] if len(rows) > beam else np.full(len(live), -2.0)
-            go = (value > -2) & ((value >= edge) | (value >= least - slack))
-            live, best = live[go], best[go]
-            if not len(live):
-                break
-            near = table[best]
-            new = seen[live[:, None], near] == -2
-            likeness = np.einsum("qkd,qd->qk", rows[near], own[live])
-            seen[live[:, None], near] = likeness
-            open_[live[:, None], near] = np.where(new, likeness, open_[live[:, None], near])
-            open_[live, best] = -2
+        new = np.zeros(seen.shape, bool)
+        new[:, medoid] = True
+        new[np.arange(len(own)), np.where(starts[at:at + 64] < 0, medoid, starts[at:at + 64])] = True
+        open_ = np.zeros(seen.shape, bool)
+        while new.any():
+            query, row = np.nonzero(new)
+            seen[query, row] = np.einsum("nd,nd->n", own[query], rows[row])
+            open_ |= new
+            edge = -np.partition(-seen, beam - 1, 1)[:, beam - 1:beam] if len(rows) > beam else -2.0
+            follow = open_ & (seen >= np.minimum(edge, least - slack))
+            open_ &= ~follow
+            query, row = np.nonzero(follow)
+            many = degree[row]
+            lists = np.repeat(first[row] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            new = np.zeros(seen.shape, bool)
+            new[np.repeat(query, many), edges[lists, 1]] = True
+            new &= seen == -2
         query, found = np.nonzero(seen >= least)
         yield query + at, found
 
 
-def near_rows(rows: np.ndarray, table: np.ndarray, least: float, small: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def near_rows(rows: np.ndarray, edges: np.ndarray, least: float, small: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of row numbers whose cosine is ``least`` or more, each row being searched for in every part of the graph.
 
     Rows in parts of up to ``small`` rows are compared directly, which costs
     less than walking each of these parts.
     """
-    label = parts(table)
+    label = parts(len(rows), edges)
     size = np.bincount(label, minlength=len(rows))
     few = np.flatnonzero(size[label] <= small)
     for at in range(0, len(rows) if len(few) else 0, 256):
@@ -114,7 +116,7 @@ def near_rows(rows: np.ndarray, table: np.ndarray, least: float, small: int = 25
         inside = np.flatnonzero(label == part)
         place = np.full(len(rows), -1)
         place[inside] = np.arange(len(inside))
-        for query, found in range_search(rows[inside], place[table[inside]], rows, place, least):
+        for query, found in range_search(rows[inside], place[edges[label[edges[:, 0]] == part]], rows, place, least):
             yield query, inside[found]
 
 
@@ -153,11 +155,8 @@ def link_pairs(vectors: DataFrame, least: float, overlap: int, shard_rows: int,
             rows.sort(key=lambda r: r[1])
             nodes, vectors = np.array([r[1] for r in rows]), units([r[2] for r in rows])
             place = {int(node): i for i, node in enumerate(nodes)}
-            near = [[place[x] for x in r[3] or () if x in place] for r in rows]
-            table = np.repeat(np.arange(len(rows))[:, None], max(1, max(map(len, near))), 1)
-            for i, found in enumerate(near):
-                table[i, :len(found)] = found
-            for one, other in near_rows(vectors, table, least):
+            edges = np.array([(i, place[x]) for i, r in enumerate(rows) for x in r[3] or () if x in place], np.int64).reshape(-1, 2)
+            for one, other in near_rows(vectors, edges, least):
                 one, other = nodes[one[one != other]], nodes[other[one != other]]
                 yield pa.record_batch([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
 
@@ -166,35 +165,61 @@ def link_pairs(vectors: DataFrame, least: float, overlap: int, shard_rows: int,
             .mapInArrow(search, "a long, b long").distinct())
 
 
+def exact_links(vectors: DataFrame, asked: DataFrame, least: float) -> DataFrame:
+    """Pairs (asked, node) of different nodes whose cosine is ``least`` or more; ``asked`` is some thousand vectors at most."""
+    sample = asked.select("node", "vector").toArrow()
+    shared = vectors.sparkSession.sparkContext.broadcast(
+        (sample["node"].to_numpy(), units(sample["vector"].to_pylist()) if len(sample) else None))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, rows = shared.value
+        for batch in batches if len(nodes) else ():
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                own = part["node"].to_numpy()
+                i, j = np.nonzero(units(part["vector"].to_pylist()) @ rows.T >= least)
+                i, j = i[own[i] != nodes[j]], j[own[i] != nodes[j]]
+                yield pa.record_batch([pa.array(nodes[j]), pa.array(own[i])], ["asked", "node"])
+
+    return vectors.select("node", "vector").mapInArrow(compare, "asked long, node long")
+
+
 def audit(vectors: DataFrame, pairs: DataFrame, least: float, queries: int) -> float:
-    """Share of the true links of a hashed sample of nodes that ``pairs`` holds, by comparison with every vector."""
-    sample = vectors.orderBy(F.xxhash64("node", F.lit(1))).select("node", "vector").limit(queries).collect()
-    asked = vectors.sparkSession.sparkContext.broadcast(([r["node"] for r in sample], units([r["vector"] for r in sample])))
+    """Mean share of its true links that ``pairs`` holds for a node, over those of a hashed sample that have links.
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = np.array(asked.value[0])
-        for batch in batches:
-            own = batch["node"].to_numpy()
-            i, j = np.nonzero(units(batch["vector"].to_pylist()) @ asked.value[1].T >= least)
-            i, j = i[own[i] != nodes[j]], j[own[i] != nodes[j]]
-            yield pa.record_batch([pa.array(np.minimum(own[i], nodes[j])), pa.array(np.maximum(own[i], nodes[j]))], ["a", "b"])
+    Every node counts alike, so a large group does not hide what small ones lose.
+    """
+    sample = vectors.orderBy(F.xxhash64("node", F.lit(1))).limit(queries)
+    true = exact_links(vectors, sample, least).select("asked", F.least("asked", "node").alias("a"), F.greatest("asked", "node").alias("b"))
+    found = true.join(pairs.withColumn("found", F.lit(1)), ["a", "b"], "left").groupBy("asked").agg(
+        (F.count("found") / F.count("*")).alias("share"))
+    share = found.agg(F.avg("share")).head()[0]
+    return 1.0 if share is None else share
 
-    true = vectors.select("node", "vector").mapInArrow(exact, "a long, b long").distinct()
-    found = true.join(pairs.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count("*"), F.count("found")).head()
-    return found[1] / found[0] if found[0] else 1.0
+
+def all_pairs(vectors: DataFrame, least: float, block: int = 4000) -> DataFrame:
+    """The pairs of ``link_pairs`` by comparing every node with every other, a block of about ``block`` nodes at a time."""
+    blocks = -(-vectors.count() // block)
+    of = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(blocks))
+    found = [saved(exact_links(vectors, vectors.where(of == i), least).where("asked < node").toDF("a", "b"), "exact-pairs")
+             for i in range(blocks)]
+    return reduce(DataFrame.union, found)
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.9, overlap: int = 4, shard_rows: int = 800,
-                 most_shards: int = 16_384, recall: float = 0.995, queries: int = 1000) -> DataFrame:
+                 most_shards: int = 16_384, recall: float = 0.995, queries: int = 1000,
+                 most_overlap: int = 64) -> DataFrame:
     """Link vectors whose cosine is ``least`` or more.
 
     Equal vectors are one node.  Nodes go to the shards of their ``overlap``
     closest centres.  Every shard builds a pruned graph, and the lists of its
     nodes are united over shards.  Each node then searches the graph of its
     shards.  Cosines are computed in double precision, so no link is false.
-    An audit compares ``queries`` nodes with all vectors; while it finds less
-    than ``recall`` of their links, the search is repeated with twice the
-    overlap.
+    An audit compares ``queries`` nodes with all vectors; while they keep less
+    than ``recall`` of their links on average, the search is repeated with twice
+    the overlap.  Where ``most_overlap`` is not enough either, every vector is
+    compared with every other: time then grows with the square of the table,
+    but no link is missing.
 
     ``embeddings`` has vec_id and embedding (an array of floats); other columns
     are dropped.  Vectors that are null, empty, zero or hold null or non-finite
@@ -220,7 +245,10 @@ def near_vectors(embeddings: DataFrame, least: float = 0.9, overlap: int = 4, sh
                   .withColumn("node", F.monotonically_increasing_id()), "nodes")
     if usual:
         pairs = saved(link_pairs(nodes, least, overlap, shard_rows, most_shards), "pairs")
-        while audit(nodes, pairs, least, queries) < recall and overlap < 64:
+        while audit(nodes, pairs, least, queries) < recall:
+            if overlap >= most_overlap:
+                pairs = all_pairs(nodes, least)
+                break
             overlap *= 2
             pairs = saved(link_pairs(nodes, least, overlap, shard_rows, most_shards), "pairs")
     else:

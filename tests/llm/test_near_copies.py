@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellstream.llm import near_text
+from cellstream.llm import near_text, vector_graph
 from cellstream.llm.near_text import near_copies, one_per_group, shingles
 from cellstream.llm.shared import connected
 from cellstream.llm.vector_graph import link_pairs, near_vectors
@@ -81,6 +81,22 @@ def test_groups_larger_than_a_neighbour_list_keep_their_links(spark):
     assert sorted(tuple(r) for r in found) == [(sum(sizes[:i]), n - 1, n) for i, n in enumerate(sizes)]
 
 
+def test_links_that_the_search_misses_are_found_by_comparing_all(spark, monkeypatch):
+    # One large group and twenty pairs; the search is made to lose the links of the pairs.
+    rng = np.random.default_rng(4)
+    centres = np.eye(32)[[0] * 200 + [i for i in range(1, 21) for _ in range(2)]]
+    vectors = (centres + rng.normal(size=centres.shape) * 0.02).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+
+    def losing(nodes, *options):
+        large = nodes.where(F.col("first_id") < 200).select("node")
+        return link_pairs(nodes, *options).join(large.toDF("a"), "a", "left_semi")
+
+    monkeypatch.setattr(vector_graph, "link_pairs", losing)
+    found = near_vectors(table, most_overlap=4).groupBy("n_links").count().collect()
+    assert sorted(tuple(r) for r in found) == [(1, 40), (199, 200)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = connected(spark.createDataFrame(links, "a long, b long")).groupBy("component").agg(F.count("*").alias("n"))
