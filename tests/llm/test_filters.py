@@ -81,6 +81,18 @@ def test_licence_phrases_and_notices(spark):
     assert pick(7) == (4, 1, 1, 1, "reserved") and license_scan.scan(docs.limit(0)).count() == 0
 
 
+def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions\n# are met:")
+    scattered = " ".join(f"{w} one two three" for w in mit.split())
+    rows = {mit: "mit", f"Title\n\n{bsd}\n{mit}": "bsd,mit", scattered: "", "Text. Released under the MIT License.": "mit",
+            "Released under the BSD License.": "", "mit dem Hund, under the bridge, a license": ""}
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in license_scan.scan(docs).collect()} == dict(enumerate(rows.values()))
+
+
 def test_url_rules_and_model(spark):
     ruled = {"http://a.ORG/x": ("a.org", "/x", "org/", "allow"), "https://example.org/es/1?q": ("example.org", "/es/1", "example.org/es/", "block"),
              "http://m.example.org/en/12": ("m.example.org", "/en/12", "example.org/en/1", "block"),
