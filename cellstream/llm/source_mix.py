@@ -65,10 +65,11 @@ def apportion(parts: DataFrame, group: str, part: str, weight: str, seats: str)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
-        blocks: int = 1 << 20, shards: int = 1024, seed: int = 17) -> DataFrame:
+        block: int = 1, shards: int = 1024, seed: int = 17) -> DataFrame:
     """Choose how many words of every document a mix takes, so that each source meets its target.
 
-    The mix is counted in about ``blocks`` equal blocks of words.  They are
+    The mix is counted in blocks of ``block`` words, whatever the size of the
+    corpus; a source whose target is below half a block gives nothing.  They are
     apportioned to sources by target, then within a source to its shards by
     size, as whole quotas.  A shard's documents stand in seeded random order
     on a ring.  Its quota is taken from a seeded block onwards: whole rounds
@@ -84,7 +85,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     rest = [F.col(c) for c in docs.columns if c not in ("doc_id", "source", "size")]
     rows = docs.select("doc_id", "source", "size", F.struct(F.lit(0).alias("_"), *rest).alias("row"))
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    step = F.greatest(F.ceil(F.col("all") / blocks), F.lit(1))
+    step = F.lit(block).cast("long")
     sources = (sources.withColumns({"step": step, "one": F.lit(1), "seats": F.round(F.col("all") / step).cast("long"),
                                     "n_shards": F.greatest(F.ceil(shards * share * F.col("source_size") / F.greatest("all", F.lit(1.0))),
                                                            F.lit(1))}))

@@ -46,6 +46,15 @@ def test_targets_are_met_and_no_document_is_taken_too_often(spark):
     assert found[order].sort_values(order).values.tolist().__repr__() == again[order].sort_values(order).values.tolist().__repr__()
 
 
+def test_a_small_source_stays_in_a_large_corpus(spark):
+    sizes = spark.range(2000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', 'c') AS source", "5000000L AS size")
+    small = spark.createDataFrame([(5000, "b", 700), (5001, "b", 1), (5002, "d", 1)], sizes.schema)
+    found = mix(sizes.union(small), shards=16).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    taken = {r["source"]: (r["taken"], r["target"]) for r in found.collect()}
+    assert taken["b"] == (1402, 1402) and taken["d"] == (2, 2)
+    assert all(abs(n - target) <= 16 for n, target in taken.values())
+
+
 def test_taken_parts_hold_the_words_taken(spark):
     docs = documents(spark)
     mixed = mixed_documents(docs, shards=16)
