@@ -1,4 +1,4 @@
-"""Finding near copies of texts: a MinHash forest proposes groups, exact comparison of word shingles settles them."""
+"""Finding near copies of texts: MinHash bands propose groups, exact comparison of word shingles settles them."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ hash_word = WordHashes().__getitem__
 
 
 def prefix_length(trees: int, longest: int, similarity: float, recall: float) -> int:
-    """The longest prefix at which a pair of this similarity meets in one of ``trees`` tries with chance ``recall``."""
+    """The longest band at which a pair of this similarity shares one of ``trees`` bands with chance ``recall``."""
     length = longest
     while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
         length -= 1
@@ -118,9 +118,9 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, trees:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``similarity`` or more.
 
     1. Equal texts become one node, so copies cost nothing further.
-    2. Every node gets a path of MinHashes in each of ``trees`` sorted tries.
-       Matched prefixes are shortened until a pair at the threshold meets
-       somewhere with chance ``recall``.  Nodes that share a prefix are tied to
+    2. Every node gets ``trees`` bands of MinHashes, each hashed into one key.
+       Bands are as long as they can be while a pair at the threshold shares
+       one with chance ``recall``.  Nodes that share a key are tied to
        its smallest node, which proposes groups with few ties and no pairs.
     3. Within a proposed group all texts are compared exactly.  Large groups
        are split into blocks, and each pair of blocks is a task of bounded size.
