@@ -12,11 +12,14 @@ from cellstream.llm import (
     license_scan,
     near_text,
     packing,
+    phrases,
     source_mix,
     token_files,
     toxicity,
     url_model,
+    vector_codes,
     vector_graph,
+    vector_search,
 )
 from cellstream.llm.shared import saved
 from cellstream.session import new_work_dir, table_path
@@ -85,3 +88,18 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near copies among all embeddings at a cosine of 0.9."""
     return vector_graph.near_vectors(spark.read.parquet(table_path(tables, "embeddings")))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product with all of them."""
+    return vector_search.nearest(spark.read.parquet(table_path(tables, "embeddings")))
+
+
+def standing_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases per language, of all documents, whose parts belong together most."""
+    return phrases.top_phrases(spark.read.parquet(table_path(tables, "documents")))
+
+
+def compact_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings as codes of 16 parts, with what the codes lose."""
+    return vector_codes.encode_vectors(spark.read.parquet(table_path(tables, "embeddings")))
