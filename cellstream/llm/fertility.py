@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cellstream.llm.shared import WORD, saved
+from cellstream.llm.shared import WORD, WordCache, chosen, saved
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
@@ -23,19 +23,16 @@ words_of = re.compile(WORD).findall
 symbols_of = re.compile(r"[#*$%&|<>]").findall
 
 
-class WordPieces(dict):
+class WordPieces(WordCache):
     """Maps a word to its token ids in a sentencepiece vocabulary (little-endian unsigned 32-bit), from a bounded cache."""
 
     def __init__(self, path: str, most: int = 1_200_000):
-        super().__init__()
-        self.model, self.most = sentencepiece.SentencePieceProcessor(model_file=path), most
+        super().__init__(most)
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = ids = np.array(self.model.encode(word), "<u4").tobytes()
-        return ids
+        return self.keep(word, np.array(self.model.encode(word), "<u4").tobytes())
 
 
 @lru_cache(maxsize=2)
@@ -72,23 +69,23 @@ def measure(text: str, pieces: WordPieces) -> tuple:
     return *counts, counts[1] / len(ids), float(pieces.is_byte[ids].mean()), entropy
 
 
-def measured_rows(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` (text and any columns) with the columns of ``COUNTS``, base_failed and ``MEASURES`` added."""
+def measured_rows(docs: DataFrame, vocabulary: str, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``docs`` in a struct ``row``, its lang, the columns of ``COUNTS`` and ``MEASURES``, and base_failed."""
     kinds = [pa.int64()] * len(COUNTS) + [pa.float64()] * len(MEASURES)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = word_pieces(vocabulary)
+        pieces = word_pieces(vocabulary).in_use()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                values = zip(*[measure(t.as_py() or "", pieces) for t in part["text"]])
-                yield pa.record_batch([*part.columns, *map(pa.array, values, kinds)],
-                                      [*part.schema.names, *COUNTS, *MEASURES])
+                row = batch["row"].slice(at, 500)
+                values = zip(*[measure(t.as_py() or "", pieces) for t in row.field("text")])
+                yield pa.record_batch([chosen(row, keep), row.field("lang"), *map(pa.array, values, kinds)],
+                                      ["row", "lang", *COUNTS, *MEASURES])
 
-    schema = StructType([*docs.schema.fields, *[StructField(c, LongType()) for c in COUNTS],
+    schema = StructType([StructField("row", docs.select(*keep).schema), docs.schema["lang"], *[StructField(c, LongType()) for c in COUNTS],
                          *[StructField(m, DoubleType()) for m in MEASURES]])
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return docs.mapInArrow(rows, schema).withColumn("base_failed", base)
+    return docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(rows, schema).withColumn("base_failed", base)
 
 
 def with_verdict(measured: DataFrame, widths: float) -> DataFrame:
@@ -123,11 +120,10 @@ def quality(docs: DataFrame, vocabulary: str, widths: float = 6.0) -> DataFrame:
     ``COUNTS``, base_failed, kept, and ``MEASURES``.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", "lang")
-    measured = saved(measured_rows(rows, vocabulary).drop("text"), "measures")
-    return with_verdict(measured, widths).select("doc_id", *COUNTS, "base_failed", "kept", *MEASURES)
+    measured = saved(measured_rows(rows, vocabulary, ["doc_id"]), "measures")
+    return with_verdict(measured, widths).select("row.doc_id", *COUNTS, "base_failed", "kept", *MEASURES)
 
 
 def passing(docs: DataFrame, vocabulary: str, widths: float = 6.0) -> DataFrame:
     """The rows of ``docs`` that ``quality`` keeps, with their own columns."""
-    rows = docs.select("text", "lang", F.struct(*docs.columns).alias("row"))
-    return with_verdict(saved(measured_rows(rows, vocabulary).drop("text"), "measures"), widths).where("kept").select("row.*")
+    return with_verdict(saved(measured_rows(docs, vocabulary, docs.columns), "measures"), widths).where("kept").select("row.*")

@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables, "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scored = toxicity.score(docs, labels.where(~held_out))
+    scored = toxicity.score(docs, labels.where(~held_out), keep=["doc_id"])
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstream.llm.shared import connected, groups, in_groups, saved
+from cellstream.llm.shared import WordCache, connected, groups, in_groups, saved
 
 words_of = re.compile(r"\w+").findall
 BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 21, 2000
@@ -25,25 +25,22 @@ def shingles(text: str, width: int) -> np.ndarray:
     words = words_of(text.lower())
     if not words:
         return np.zeros(0, np.uint64)
-    codes = np.array([hash_word(w) for w in words], np.uint64)
+    codes = np.array([word_hashes[w] for w in words], np.uint64)
     runs = codes[:max(1, len(codes) - width + 1)].copy()
     for k in range(1, min(width, len(codes))):
         runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + codes[k:k + len(runs)]
     return np.unique(runs ^ (runs >> np.uint64(32)))
 
 
-class WordHashes(dict):
+class WordHashes(WordCache):
     """64-bit hashes of words, from a bounded cache."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
         digest = hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest()
-        self[word] = out = int.from_bytes(digest, "little")
-        return out
+        return self.keep(word, int.from_bytes(digest, "little"))
 
 
-hash_word = WordHashes().__getitem__
+word_hashes = WordHashes()
 
 
 def prefix_length(trees: int, longest: int, similarity: float, recall: float) -> int:
@@ -133,6 +130,7 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, trees:
     length = prefix_length(trees, longest, similarity, recall)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hashes.in_use()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

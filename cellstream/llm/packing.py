@@ -35,7 +35,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 2048) -> D
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, schema = text_ids(tokenizer), pa.schema([("doc_id", pa.int64()), ("start", pa.int64()),
+        encode, schema = text_ids(tokenizer).in_use(), pa.schema([("doc_id", pa.int64()), ("start", pa.int64()),
                                                          ("length", pa.int64()), ("doc_tokens", pa.int64()),
                                                          ("ids", pa.binary())])
         rows, held = [], 0

@@ -15,6 +15,34 @@ from cellstream.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+class WordCache(dict):
+    """A bounded cache of what a task knows about words; subclasses compute missing entries and ``keep`` them.
+
+    Long words are not kept, so entries are small.  A worker process holds one
+    filled cache at a time: ``in_use`` empties those of earlier jobs.
+    """
+
+    filled: list["WordCache"] = []
+
+    def __init__(self, most: int = 1_000_000, longest: int = 64):
+        super().__init__()
+        self.most, self.longest = most, longest
+
+    def in_use(self) -> "WordCache":
+        for other in self.filled:
+            if other is not self:
+                other.clear()
+        self.filled[:] = [self]
+        return self
+
+    def keep(self, word: str, value):
+        if len(word) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = value
+        return value
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -50,6 +78,11 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def chosen(rows: pa.StructArray, names: list[str]) -> pa.StructArray:
+    """Some fields of an Arrow struct column, as a struct."""
+    return pa.StructArray.from_arrays([rows.field(n) for n in names], names)
+
+
 def in_groups(df: DataFrame, *keys: str) -> DataFrame:
     """Rows of equal ``keys`` next to each other in one partition, for ``groups`` in a Python task."""
     return df.repartition(*keys).sortWithinPartitions(*keys)

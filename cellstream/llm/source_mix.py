@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstream.llm.shared import WORD
+from cellstream.llm.shared import WORD, saved
 
 WITH_SPACE = "([^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*)"
 
@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     first_free = F.min(F.when(F.col("fill") > F.col("level"), F.struct("fill", "source_no", "level")))
     return (rows.withColumn("free", first_free.over(everything)["level"])
             .withColumn("target", F.least("cap", F.coalesce(F.col("free") * F.col("weight"), F.col("cap"))))
-            .select("source", "source_no", "source_size", "target", "all"))
+            .select(*sizes.columns, "source_no", "target", "all"))
 
 
 def apportion(parts: DataFrame, group: str, part: str, weight: str, seats: str) -> DataFrame:
@@ -65,7 +65,7 @@ def apportion(parts: DataFrame, group: str, part: str, weight: str, seats: str)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
-        block: int = 1, shards: int = 1024, seed: int = 17) -> DataFrame:
+        block: int = 1, shards: int = 1024, shard_rows: int = 50_000, seed: int = 17) -> DataFrame:
     """Choose how many words of every document a mix takes, so that each source meets its target.
 
     The mix is counted in blocks of ``block`` words, whatever the size of the
@@ -73,8 +73,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     apportioned to sources by target, then within a source to its shards by
     size, as whole quotas.  A shard's documents stand in seeded random order
     on a ring.  Its quota is taken from a seeded block onwards: whole rounds
-    first, then a run of blocks.  A large source has many shards, so its rows
-    are ordered in parallel.
+    first, then a run of blocks.  A large source has many shards, of about
+    ``shard_rows`` rows at most, so its rows are ordered in parallel.
 
     ``docs`` has doc_id, source and size (words, not null); weights go to
     sources in code point order, null last, over and over.  Other columns are
@@ -84,11 +84,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     """
     rest = [F.col(c) for c in docs.columns if c not in ("doc_id", "source", "size")]
     rows = docs.select("doc_id", "source", "size", F.struct(F.lit(0).alias("_"), *rest).alias("row"))
-    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows")), weights, share, most)
     step = F.lit(block).cast("long")
     sources = (sources.withColumns({"step": step, "one": F.lit(1), "seats": F.round(F.col("all") / step).cast("long"),
                                     "n_shards": F.greatest(F.ceil(shards * share * F.col("source_size") / F.greatest("all", F.lit(1.0))),
-                                                           F.lit(1))}))
+                                                           F.ceil(F.col("rows") / shard_rows), F.lit(1))}).drop("rows"))
     quotas = apportion(sources, "one", "source_no", "target", "seats")
     # A source's row count is unknown, but there is one row here per source.
     dealt = (rows.join(quotas.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -98,7 +98,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
              .withColumnRenamed("quota", "seats"))
     shares = apportion(sizes, "source_no", "shard", "words", "seats").select(
         "source_no", "shard", "words", F.least(F.col("quota") * F.col("step"), most * F.col("words")).alias("take"))
-    ring = Window.partitionBy("source_no", "shard").orderBy("place", "doc_id", "size")
+    ring = Window.partitionBy("source_no", "shard").orderBy("place", "doc_id", "size").rowsBetween(
+        Window.unboundedPreceding, 0)
     placed = dealt.withColumn("ends", F.sum("size").over(ring)).join(shares, ["source_no", "shard"])
     begin = F.col("step") * F.pmod(F.xxhash64(F.lit(seed), "source_no", "shard"),
                                    F.greatest(F.ceil(F.col("words") / F.col("step")), F.lit(1)))
@@ -121,8 +122,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Columns are those of ``docs``; n_chars, where there is one, follows the text.
     """
-    rows = docs.select("doc_id", "source", word_count().alias("size"), F.struct(*docs.columns).alias("doc"))
-    parts = mix(rows, **options).select("size", "row.doc", F.explode("spans").alias("span"))
+    # Texts stay out of the mix: it sees row numbers and sizes, and its spans are joined back once.
+    numbered = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered")
+    sizes = saved(numbered.select("number", "doc.doc_id", "doc.source", word_count("doc.text").alias("size")), "sizes")
+    taken = mix(sizes, **options).where("taken > 0").select("size", "row.number", "spans")
+    parts = numbered.join(taken, "number").select("size", "doc", F.explode("spans").alias("span"))
     words = F.regexp_extract_all(F.col("doc.text"), F.lit(WITH_SPACE), F.lit(1))
     cut = F.array_join(F.slice(words, (F.col("span.skip") + 1).cast("int"), F.col("span.words").cast("int")), "")
     text = F.when(F.col("span.words") == F.col("size"), F.col("doc.text")).otherwise(cut)

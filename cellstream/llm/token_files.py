@@ -109,8 +109,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     Texts are encoded whole and followed by ``end_id``; a null text counts as
     empty.  Documents are in ascending doc_id order, null first; repeated ids
-    follow each other, smaller codes first.  Ids are kept in a staging table,
-    so texts are encoded once; only Huffman codes are shuffled.
+    follow each other, shorter texts first.  Ids are kept in a staging table,
+    whose last row per task counts them, so texts are encoded and counted once.
+    Staged ids are dealt out in order before any is written in Huffman code.
     """
     spark = docs.sparkSession
     end = end_id.to_bytes(4, "little")
@@ -118,29 +119,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     kind = "<u2" if max_id < 1 << 16 else "<u4"
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = text_ids(tokenizer)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [of(t.as_py()) + end for t in part["text"]]
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(
-                    [np.frombuffer(x, "<u4").astype(kind).tobytes() for x in ids], pa.binary())})
-
-    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(to_ids, "doc_id long, ids binary")
-     .write.option("compression", "zstd").parquet(f"{folder}/staging"))
-    staged = spark.read.parquet(f"{folder}/staging")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(max_id + 1, np.int64)
+        of, total = text_ids(tokenizer).in_use(), np.zeros(max_id + 1, np.int64)
+        row = lambda **columns: pa.record_batch([columns.get(f.name, pa.nulls(len(next(iter(columns.values()))), f.type)) for f in staging], staging)
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                ids = np.frombuffer(b"".join(batch["ids"].slice(at, 200).to_pylist()), kind)
-                total += np.bincount(ids, minlength=max_id + 1)
+                part = batch.slice(at, 200)
+                ids = [np.frombuffer(of(t.as_py()) + end, "<u4").astype(kind) for t in part["text"]]
+                total += np.bincount(np.concatenate(ids), minlength=max_id + 1)
+                yield row(doc_id=part["doc_id"], tokens=pa.array([len(x) for x in ids]), ids=pa.array([x.tobytes() for x in ids]))
         used = np.flatnonzero(total)
-        yield pa.record_batch({"id": pa.array(used), "n": pa.array(total[used])})
+        yield row(counted=pa.array([used], pa.list_(pa.int64())), counts=pa.array([total[used]], pa.list_(pa.int64())))
+
+    staging = pa.schema([("doc_id", pa.int64()), ("tokens", pa.int64()), ("ids", pa.binary()),
+                         ("counted", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+    (docs.select(F.col("doc_id").cast("long"), "text")
+     .mapInArrow(to_ids, "doc_id long, tokens long, ids binary, counted array<long>, counts array<long>").write.option("compression", "zstd").parquet(f"{folder}/staging"))
+    staged = spark.read.parquet(f"{folder}/staging")
 
     # One row per vocabulary entry at most.
-    seen = staged.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    seen = (staged.where("tokens is null").select(F.explode(F.arrays_zip("counted", "counts")).alias("c"))
+            .groupBy(F.col("c.counted").alias("id")).agg(F.sum("c.counts").alias("n")).toPandas())
     counts = np.zeros(max_id + 1, np.int64)
     counts[seen["id"].to_numpy(int)] = seen["n"]
     lengths = code_lengths(counts)
@@ -157,7 +155,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 data, doc_bytes, at, marked = encode(np.frombuffer(b"".join(raw), kind), sizes, codes, lengths)
                 ends, last = np.cumsum(doc_bytes), np.cumsum(sizes)
                 yield pa.record_batch({
-                    "doc_id": part["doc_id"], "tokens": pa.array(sizes),
+                    "file": part["file"], "doc_id": part["doc_id"], "tokens": pa.array(sizes),
                     "codes": pa.array([data[e - n:e] for e, n in zip(ends, doc_bytes)], pa.binary()),
                     "marks": pa.array([at[e - n:e][marked[e - n:e]].astype("<u8").tobytes()
                                        for e, n in zip(last, sizes)], pa.binary())})
@@ -183,11 +181,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         if held:
             yield out()
 
-    order = ["doc_id", "tokens", F.xxhash64("codes")]
-    (staged.mapInArrow(to_codes, "doc_id long, tokens long, codes binary, marks binary")
+    order = ["doc_id", "tokens", F.xxhash64("ids")]
+    (staged.where("tokens is not null").select("doc_id", "tokens", "ids")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .withColumn("file", F.spark_partition_id())
-     .mapInArrow(to_blocks, BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks"))
+     .mapInArrow(lambda batches: to_blocks(to_codes(batches)), BLOCKS).write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

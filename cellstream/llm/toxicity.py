@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from cellstream.llm.shared import chosen, saved
+
 words_of = re.compile(r"\w+").findall
 PREFIXES = (3, 4, 5, 6)
 PARTS = 2 + len(PREFIXES)
@@ -90,12 +92,12 @@ class Classifier:
         pooled = [np.maximum.reduceat(r, starts) for r in self.responses(self.vectors(parts), parts[:, 0] == self.buckets)]
         return np.concatenate(pooled, 1) @ self.out + self.bias
 
-    def scores(self, texts: list[str], parts: WordParts) -> np.ndarray:
-        """Scores from 0 to 1; the cut of a text's language lies at 0.5."""
+    def margins(self, texts: list[str], parts: WordParts) -> tuple[np.ndarray, np.ndarray]:
+        """How far each text lies above its language's first cut, and its language."""
         if not texts:
-            return np.zeros(0)
+            return np.zeros(0), np.zeros(0, int)
         found, sizes, languages = read(texts, parts)
-        return 1 / (1 + np.exp(-(self.logits(found, sizes) - self.cuts[languages]).clip(-30, 30).astype(float)))
+        return (self.logits(found, sizes) - self.cuts[languages]).clip(-30, 30).astype(float), languages
 
     def start_from_counts(self, parts: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, least: int = 4) -> None:
         """Let the first filter respond to the log-odds of word parts, so that training starts near the words that matter."""
@@ -178,62 +180,99 @@ class Classifier:
                 self.cuts[k] = cut(of) if toxic[of].sum() >= least else everything
 
 
-def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0, held: float = 0.25) -> Classifier:
-    """Train on most of the labelled texts and set the cuts on the share ``held``."""
+def fit(texts: list[str], toxic: np.ndarray, held: np.ndarray, clean_weight: float = 1.0) -> Classifier:
+    """Train on the labelled texts that are not ``held``, and set first cuts on those that are."""
     model = Classifier()
-    if len(set(toxic.tolist())) < 2:
+    if len(set(toxic.tolist())) < 2 or len(set(toxic[~held].tolist())) < 2:
         model.out[:] = 0
-        model.bias[:] = 4 if toxic.any() else -4
+        model.bias[:] = 4 if toxic.mean() > 0.5 else -4
         return model
-    mine = np.arange(len(texts)) % round(1 / held) != 0
     parts = WordParts(model.buckets)
-    found, sizes, _ = read([t for t, m in zip(texts, mine) if m], parts)
-    model.start_from_counts(found, sizes, toxic[mine])
-    model.train(found, sizes, toxic[mine])
-    model.calibrate(*read([t for t, m in zip(texts, mine) if not m], parts), toxic[~mine], clean_weight)
+    found, sizes, _ = read([t for t, h in zip(texts, held) if not h], parts)
+    model.start_from_counts(found, sizes, toxic[~held])
+    model.train(found, sizes, toxic[~held])
+    if held.any():
+        model.calibrate(*read([t for t, h in zip(texts, held) if h], parts), toxic[held], clean_weight)
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[str], np.ndarray, float]:
-    """Texts and labels of about ``most`` documents per class at most, and how many clean ones each stands for."""
+def drawn(labels: DataFrame, most: int) -> tuple[DataFrame, float]:
+    """Labelled ids (doc_id, toxic, held, drawn), about ``most`` per class drawn, and how many clean ones each drawn one stands for."""
     rows = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-            .withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)))
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    share = {k: min(1.0, most / n) for k, n in counts.items()}
-    picked = rows.where(F.col("draw") < F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)))
-    found = (docs.select("doc_id", "text").where("text is not null").join(picked, "doc_id")
-             .select("doc_id", "text", "toxic").toArrow().to_pandas().drop_duplicates("doc_id") if counts else None)
-    if found is None or not len(found):
-        return [], np.zeros(0, int), 1.0
-    found = found.sort_values("doc_id", key=lambda ids: [zlib.crc32(str(i).encode()) for i in ids])
-    return found["text"].tolist(), found["toxic"].to_numpy(int), share.get(1, 1.0) / share.get(0, 1.0)
-
-
-def score(docs: DataFrame, labels: DataFrame, most: int = 3000, texts: DataFrame | None = None) -> DataFrame:
+            .withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30))
+            .withColumn("held", F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(4)) == 0))
+    share = {r["toxic"]: min(1.0, most / r["count"]) for r in rows.groupBy("toxic").count().collect()}
+    least = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
+    return rows.withColumn("drawn", F.col("draw") < least).drop("draw"), share.get(1, 1.0) / share.get(0, 1.0)
+
+
+def cut_between(bins: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """Where fewest documents fall on the wrong side, given their numbers per ascending bin."""
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
+    edges = np.concatenate([bins[:1], (bins[1:] + bins[:-1] + 1) / 2, bins[-1:] + 1])
+    return float(edges[np.flatnonzero(wrong == wrong.min())].mean())
+
+
+def scored_rows(docs: DataFrame, labels: DataFrame, most: int, texts: DataFrame | None, keep: list[str],
+                longest: int = 200_000, bins: int = 16, least: int = 8) -> DataFrame:
+    """Columns ``keep`` of ``docs`` in a struct ``row``, with columns score and predicted (see ``score``)."""
+    known, clean_weight = drawn(labels, most)
+    # About 2 * ``most`` ids; texts over ``longest`` characters are not learned from, which bounds what is fetched.
+    sample = ((texts or docs).select("doc_id", "text").where(F.length("text") <= longest)
+              .join(F.broadcast(known.where("drawn")), "doc_id").toArrow().to_pandas().drop_duplicates("doc_id"))
+    sample = sample.sort_values("doc_id", key=lambda ids: [zlib.crc32(str(i).encode()) for i in ids])
+    toxic, held = sample["toxic"].to_numpy(int), sample["held"].to_numpy(bool)
+    model = docs.sparkSession.sparkContext.broadcast(  # 13 MB whatever the corpus
+        fit(sample["text"].tolist(), toxic, held, clean_weight) if len(sample) else fit([], np.zeros(1, int), np.ones(1, bool)))
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = WordParts(model.value.buckets)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                row = batch["row"].slice(at, 200)
+                margins, languages = model.value.margins([t.as_py() or "" for t in row.field("text")], parts)
+                yield pa.record_batch([chosen(row, keep), row.field("doc_id"), pa.array(margins), pa.array(languages, pa.int32())],
+                                      ["row", "id", "margin", "language"])
+
+    schema = StructType([StructField("row", docs.select(*keep).schema), StructField("id", docs.schema["doc_id"].dataType),
+                         StructField("margin", DoubleType()), StructField("language", IntegerType())])
+    rows = saved(docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(of_texts, schema), "margins")
+    # All labelled documents that were not trained on set the cuts; only their numbers per bin reach the driver.
+    fresh = known.where("held or not drawn").select(F.col("doc_id").alias("id"), "toxic")
+    seen = (rows.select("id", "margin", "language").join(fresh, "id").groupBy("language", F.floor(F.col("margin") * bins).alias("bin"))
+            .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("bin").toPandas())
+    cuts = np.zeros(len(FUNCTION_WORDS) + 1)
+    everything = seen.groupby("bin")[["toxic", "clean"]].sum().reset_index()
+    for language in range(len(cuts)):
+        own = seen[seen["language"] == language]
+        own = own if own["toxic"].sum() >= least and own["clean"].sum() >= least else everything
+        if own["toxic"].sum() and own["clean"].sum():
+            cuts[language] = cut_between(*(own[c].to_numpy(float) for c in ("bin", "toxic", "clean"))) / bins
+    cut = F.array(*map(F.lit, cuts.tolist()))[F.col("language")]
+    return (rows.withColumn("score", 1 / (1 + F.exp(F.greatest(F.least(cut - F.col("margin"), F.lit(30.0)), F.lit(-30.0)))))
+            .select("row", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def score(docs: DataFrame, labels: DataFrame, most: int = 3000, texts: DataFrame | None = None,
+          keep: list[str] | None = None) -> DataFrame:
     """Score every document for toxicity with a classifier trained on ``labels`` (doc_id, toxic 0 or 1).
 
     The classifier sees text only.  It learns from about ``most`` labelled
     documents per class at most, chosen by a hash of their ids.  Their texts
-    are those of ``docs``, or of ``texts`` (doc_id, text) where given.  Cuts are set per language, which is told from
-    the text's function words.  Without labels of both classes, every document
-    gets the only label known, or counts as clean.
-
-    ``docs`` has doc_id and text; other columns are kept.  A null or empty text
-    is scored as a text without words; repeated rows get equal scores.  Adds
-    columns score (0 to 1) and predicted (1 from 0.5 on).
+    are those of ``docs``, or of ``texts`` (doc_id, text) where given.  Cuts are
+    set per language, which is told from the text's function words, on all
+    labelled documents of ``docs`` that it did not learn from.  Without labels of
+    both classes, every document gets the only label known, or counts as clean.
+
+    ``docs`` has doc_id and text.  Columns ``keep`` are returned, all by default,
+    but for those named score or predicted.  A null or empty text is scored as
+    a text without words; repeated rows get equal scores.  Adds columns score
+    (0 to 1) and predicted (1 from 0.5 on).
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(*labelled_sample(texts or docs, labels, most)))  # 13 MB whatever the corpus
+    keep = [c for c in keep or docs.columns if c not in ("score", "predicted")]
+    return scored_rows(docs, labels, most, texts, keep).select("row.*", "score", "predicted")
 
-    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = WordParts(model.value.buckets)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                found = model.value.scores([t.as_py() or "" for t in part["text"]], parts)
-                yield pa.record_batch([*part.columns,
-                                       pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
-                                      [*part.schema.names, "score", "predicted"])
-
-    kept = docs.drop("score", "predicted")
-    schema = StructType([*kept.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
-    return kept.mapInArrow(of_texts, schema)
+
+def accepted(docs: DataFrame, labels: DataFrame, most: int = 3000, texts: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that ``score`` predicts to be clean, with their own columns, whatever their names."""
+    return scored_rows(docs, labels, most, texts, docs.columns).where("predicted = 0").select("row.*")

@@ -15,6 +15,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from cellstream.llm.shared import WordCache
+
 SPACE = "\t-\r \x85\xa0  -     　"
 LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 SHORT_FORMS = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -29,16 +31,17 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class TextIds(dict):
+class TextIds(WordCache):
     """Maps a chunk to its ids as little-endian unsigned 32-bit integers; call it with a text for all of its ids."""
 
     def __init__(self, path: str, most: int = 1_200_000):
-        super().__init__()
+        super().__init__(most)
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.model, self.most, self.bytes = self.tokenizer.model, most, byte_characters()
+        self.model, self.bytes = self.tokenizer.model, byte_characters()
         with open(path, encoding="utf-8") as file:
-            self.word_ends = bool(json.load(file)["model"].get("end_of_word_suffix"))
+            known = json.load(file)
+        self.word_ends = bool(known["model"].get("end_of_word_suffix"))
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in known["added_tokens"]) or "(?!)").search
         if self.word_ends:
             self.chunks = re.compile(rf"[^{SPACE}]+").findall
             self.parts = re.compile(rf"{SHORT_FORMS}|[{LETTER}]+|[0-9]|[^{LETTER}0-9]+").findall
@@ -55,12 +58,11 @@ class TextIds(dict):
                 chunk.encode().decode("latin-1").translate(self.bytes))]).tobytes()
         else:
             out = b"".join([self[part] for part in parts])
-        if len(self) >= self.most:
-            self.clear()
-        self[chunk] = out
-        return out
+        return self.keep(chunk, out)
 
     def __call__(self, text: str | None) -> bytes:
+        if text and self.special(text):  # such a token may stand inside a chunk
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, self.chunks(text or "")))
 
 

@@ -17,7 +17,7 @@ from cellstream.session import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity classifier accepts; it learns from the labels table and the raw documents."""
     raw, labels = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "labels"))
-    return toxicity.score(docs, labels, texts=raw).where("predicted = 0").select(*docs.columns)
+    return toxicity.accepted(docs, labels, texts=raw)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -46,6 +46,13 @@ def test_targets_are_met_and_no_document_is_taken_too_often(spark):
     assert found[order].sort_values(order).values.tolist().__repr__() == again[order].sort_values(order).values.tolist().__repr__()
 
 
+def test_copies_of_one_row_have_places_of_their_own(spark):
+    rows = [*[(7, "a", 30)] * 500, *[(i, "b", 25) for i in range(100, 600)]]
+    found = mix(spark.createDataFrame(rows, "doc_id long, source string, size long"), shards=4).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("taken").alias("most")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 4 and r["most"] <= 60 for r in found)
+
+
 def test_a_small_source_stays_in_a_large_corpus(spark):
     sizes = spark.range(2000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'a', 'c') AS source", "5000000L AS size")
     small = spark.createDataFrame([(5000, "b", 700), (5001, "b", 1), (5002, "d", 1)], sizes.schema)

@@ -15,7 +15,7 @@ from cellstream.session import new_work_dir
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made-up texts with everything that splits words in unusual places.
 TEXTS = ["", None, " ", "I'll go. DON'T!", "a\n\n b\t c  d", "<|endoftext|> x", "ΣΑΣ İı ﬁ é", "中文 　 12,5 ½ x\x85y",
-         "word " * 3000, "same", "same"]
+         "word " * 3000, "same", "same", "a<|endoftext|>b"]
 
 
 def vocabulary(name):
@@ -25,7 +25,6 @@ def vocabulary(name):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_cached_ids_equal_those_of_the_whole_text(name):
     whole, cached = Tokenizer.from_file(vocabulary(name)), TextIds(vocabulary(name), most=50)
-    whole.encode_special_tokens = True
     letters, rng = "abZ  \n\t'sdllé ÉßΣσ́٣²1.,!#<|>_\x1c\x85\xa0 中😀ªµ×\r", random.Random(3)
     texts = [t or "" for t in TEXTS] + ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(3000)]
     for text in texts:
@@ -60,7 +59,7 @@ def test_token_files_return_all_ids_in_order(spark):
     for row in rows:
         assert bytes(row["ids"]) == known[row["doc_id"]] and row["start"] == ends
         ends += row["n_tokens"]
-    assert [r["doc_id"] for r in rows] == [None, 0, 1, 2, 4, 5, 6, 7, 8, 9, 9, 10]
+    assert [r["doc_id"] for r in rows] == [None, 0, 1, 2, 4, 5, 6, 7, 8, 9, 9, 10, 11]
     folder = new_work_dir(spark, "none")
     write_token_files(documents(spark).limit(0), folder, vocabulary(VOCABULARIES[1]), end_id=2)
     assert read_token_files(spark, folder).count() == 0
