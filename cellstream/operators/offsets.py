@@ -189,3 +189,22 @@ def drain_commits(starts: DataFrame, bounds: DataFrame, cap: int, group_id: str)
         F.lit(group_id).alias("group_id"), "topic", "batch_id", "partition",
         F.greatest("start_offset", F.least(F.col("start_offset") + (F.col("batch_id") + 1) * F.lit(cap),
                                            F.col("last_offset") + 1)).alias("next_offset"))
+
+
+def rewind(recs: DataFrame, positions: DataFrame, time: str) -> DataFrame:
+    """Move positions to the first record from ``time`` on in every partition.
+
+    ``positions`` has topic, partition and old_offset, a row per partition;
+    ``recs`` has topic, partition, offset and timestamp.  Records are not in
+    order of time, so older ones may follow the new position.  Returns topic,
+    partition, old_offset, new_offset, and how many records are reread or
+    skipped.
+    """
+    at = F.lit(time).cast("timestamp")
+    new = recs.groupBy("topic", "partition").agg(F.coalesce(F.min(F.when(F.col("timestamp") >= at, F.col("offset"))),
+                                                            F.max("offset") + 1).alias("new_offset"))
+    moved = positions.join(new, ["topic", "partition"])
+    number = lambda low, high: F.count(F.when((F.col("offset") >= F.col(low)) & (F.col("offset") < F.col(high)), 1))
+    return (recs.select("topic", "partition", "offset").join(moved, ["topic", "partition"])
+            .groupBy("topic", "partition", "old_offset", "new_offset")
+            .agg(number("new_offset", "old_offset").alias("reread"), number("old_offset", "new_offset").alias("skipped")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.keys import DEFAULT_ZONE, key_port, local_time_bound
 from cellstream.functions.numbers import double_to_text
-from cellstream.operators import cell_views, cells
+from cellstream.operators import cell_views, cells, profile_copy
 from cellstream.schemas import CHANGES, FAMILY_CHANGES
 from cellstream.session import new_work_dir, table_path
 from cellstream.sources.cell_store import CODECS
@@ -271,6 +271,27 @@ def member_put_delete_get(spark: SparkSession, base: str, keys: DataFrame | None
     return cell_views.fetch(fresh, keys, cell_views.MEMBER_CELLS)
 
 
+def member_profile_refresh(spark: SparkSession, base: str, copy: str | None = None, last_seq: int | None = None) -> DataFrame:
+    """Bring the typed copy of the member profiles at ``copy`` up to date, and list the rows that changed.
+
+    Without ``copy`` a new one is made first, of the changes up to ``last_seq``
+    (by default the middle between the smallest and the largest).
+    """
+    log = changes(spark, base, "member_cells").where(F.col("family").isin("id", "address", "info"))
+    families = declared(spark, base, "member_cells")
+
+    def resolve(some: DataFrame) -> DataFrame:
+        return cell_views.member_rows(cells.newest_cells(cells.keep_declared(some, families)))
+
+    if copy is None:
+        copy = new_work_dir(spark, "member_profiles")
+        if last_seq is None:
+            low, high = changes(spark, base, "member_cells").agg(F.min("seq"), F.max("seq")).head()
+            last_seq = (low + high) // 2 if low is not None else 0
+        profile_copy.refresh(log.where(F.col("seq") <= last_seq), resolve, copy)
+    return profile_copy.refresh(log, resolve, copy)
+
+
 def port_hourly_bandwidth(spark: SparkSession, base: str) -> DataFrame:
     """Per port and hour: readings and mean and peak inbound and outbound bandwidth.
 

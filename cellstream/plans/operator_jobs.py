@@ -90,9 +90,11 @@ def time_row_key(spark: SparkSession, base: str) -> DataFrame:
                         F.concat(time_key_prefix(F.col("ts")), F.col("portid")).alias("row_key"))
 
 
-def _store_with(spark: SparkSession, base: str, table: str) -> CellStore:
-    database = f"cells_{uuid.uuid4().hex[:10]}"
-    store = CellStore(spark, database, new_work_dir(spark, database))
+def store_with(spark: SparkSession, base: str, table: str, store: CellStore | None = None) -> CellStore:
+    """A store, new if none is given, in which ``table`` is created anew with its declared families and stored changes."""
+    if store is None:
+        database = f"cells_{uuid.uuid4().hex[:10]}"
+        store = CellStore(spark, database, new_work_dir(spark, database))
     fams = cells.declared_for(family_changes(spark, base), table).collect()
     store.create_or_replace(table, [(r["family"], r["max_versions"], r["compression"]) for r in fams])
     store.put(table, changes(spark, base, table), undeclared="return")
@@ -100,15 +102,21 @@ def _store_with(spark: SparkSession, base: str, table: str) -> CellStore:
 
 
 def cells_create_or_replace(spark: SparkSession, base: str, table: str = "member_cells") -> DataFrame:
-    """Create a cell table twice with its declared families (the second replaces the first) and read it."""
-    _store_with(spark, base, table)
-    store = _store_with(spark, base, table)
+    """Create a cell table, replace it by one with its declared families and stored changes, and read that.
+
+    The first table has another family and other cells; nothing of it remains.
+    """
+    database = f"cells_{uuid.uuid4().hex[:10]}"
+    store = CellStore(spark, database, new_work_dir(spark, database))
+    stale = changes(spark, base, table).where("op = 'put'").withColumns({"family": F.lit("stale"), "row_key": F.concat(F.lit("old-"), "row_key")})
+    store.create_or_replace(table, [("stale", 1, "none")], stale)
+    store_with(spark, base, table, store)
     return store.newest(table).select("row_key", "family", "qualifier", "version", "value")
 
 
 def cells_add_family(spark: SparkSession, base: str, table: str = "member_cells", family: str = "ext") -> DataFrame:
     """Add a family to an existing cell table; old rows read as before and have no cells in it."""
-    store = _store_with(spark, base, table)
+    store = store_with(spark, base, table)
     store.add_family(table, family, 1, "none")
     return store.families(table).select(F.lit(table).alias("table_name"), "family", "max_versions", "compression")
 
@@ -122,7 +130,7 @@ def cells_retain_versions(spark: SparkSession, base: str, table: str = "member_c
 
 def cells_put(spark: SparkSession, base: str, table: str = "member_cells") -> DataFrame:
     """Put the member change log through the store (undeclared families rejected), then read newest cells."""
-    store = _store_with(spark, base, table)
+    store = store_with(spark, base, table)
     return store.newest(table).select("row_key", "family", "qualifier", "version", "value")
 
 
@@ -132,7 +140,7 @@ def cells_delete_rows(spark: SparkSession, base: str, table: str = "member_cells
     The deletes are appended at a version above every stored one; the rows
     disappear from reads while their puts stay in the log.
     """
-    store = _store_with(spark, base, table)
+    store = store_with(spark, base, table)
     fresh = store.newest(table)
     with_id = fresh.where((F.col("family") == "id") & (F.col("qualifier") == "")).select("row_key")
     doomed = fresh.select("row_key").distinct().join(with_id, "row_key", "left_anti")

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cellstream.functions.text import decode_text
-from cellstream.operators import messages, telemetry
-from cellstream.schemas import RECORD_ID
+from cellstream.operators import messages, rack_reports, telemetry
+from cellstream.schemas import CHANGES, RECORD_ID
+from cellstream.sources.cell_store import CellStore
 from cellstream.sources.tables import read_if_exists
 from cellstream.streaming import sinks
 from cellstream.streaming.runner import Hook, call, run, start
@@ -197,26 +198,43 @@ def current_readings(spark: SparkSession, sink: str) -> DataFrame:
                        F.col("b.partition").alias("partition"), F.col("b.offset").alias("offset"))
 
 
-def telemetry_cells(source: DataFrame, cells_dir: str, quarantine: str, checkpoint: str,
-                    trigger: str | None = None, hook: Hook = None):
-    """Readings as bd:in puts under time-and-port keys, appended per batch; other records quarantined."""
-    recs = _records(source.where(F.col("topic") == telemetry.TOPIC))
+def _cells_from(source: DataFrame, topic: str, puts: Callable[[DataFrame], DataFrame], rejects: Callable[[DataFrame], DataFrame],
+                store: CellStore, table: str, quarantine: str, checkpoint: str, trigger: str | None, hook: Hook,
+                rows: tuple[Callable[[DataFrame], DataFrame], str] | None = None):
+    recs = _records(source.where(F.col("topic") == topic))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
         df.persist()
-        sinks.write_batch(telemetry.reading_puts(telemetry.readings(df)), cells_dir, batch_id)
+        store.append_once(table, puts(df).select(*[f.name for f in CHANGES.fields]), topic, checkpoint, batch_id)
         call(hook, "output", batch_id)
-        sinks.write_batch(telemetry.rejects(df), quarantine, batch_id)
+        if rows:
+            sinks.write_batch(rows[0](df), rows[1], batch_id)
+        sinks.write_batch(rejects(df), quarantine, batch_id)
         df.unpersist()
         call(hook, "end", batch_id)
 
     return run(recs, checkpoint, batch, trigger)
 
 
-def with_streamed_puts(changes: DataFrame, cells_dir: str) -> DataFrame:
-    """A cell table's changes together with the puts that ``telemetry_cells`` appends in ``cells_dir``."""
-    return changes.unionByName(sinks.read_batches(changes.sparkSession, cells_dir).select(*changes.columns))
+def telemetry_cells(source: DataFrame, store: CellStore, table: str, quarantine: str, checkpoint: str,
+                    trigger: str | None = None, hook: Hook = None):
+    """Append readings to a cell table as bd:in puts under time-and-port keys, once each; other records are quarantined.
+
+    A reading is added once even when the stream is run again without its checkpoint.
+    """
+    return _cells_from(source, telemetry.TOPIC, lambda df: telemetry.reading_puts(telemetry.readings(df)), telemetry.rejects,
+                       store, table, quarantine, checkpoint, trigger, hook)
+
+
+def rack_report_cells(source: DataFrame, store: CellStore, table: str, readings: str, quarantine: str, checkpoint: str,
+                      trigger: str | None = None, hook: Hook = None):
+    """Append the readings of rack reports to a cell table as bd:in and bd:out, once each.
+
+    Typed readings, one per port element, are written under ``readings``, and records that are no reports under ``quarantine``.
+    """
+    return _cells_from(source, rack_reports.TOPIC, lambda df: rack_reports.report_puts(rack_reports.port_readings(df)),
+                       rack_reports.rejects, store, table, quarantine, checkpoint, trigger, hook, (rack_reports.port_readings, readings))
 
 
 def partition_writes(source: DataFrame, writer: PartitionWriter, receipts: str, checkpoint: str,
@@ -249,7 +267,8 @@ def partition_writes(source: DataFrame, writer: PartitionWriter, receipts: str,
     return start(texts, checkpoint, batch, interval)
 
 
-def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None, hook: Hook = None):
+def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None, hook: Hook = None,
+                until_read: bool = False):
     """Records per micro-batch of a capped live stream."""
     recs = _records(source)
 
@@ -258,7 +277,7 @@ def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | No
         sinks.write_batch(df.agg(F.count(F.lit(1)).alias("records")), sink, batch_id)
         call(hook, "end", batch_id)
 
-    return run(recs, checkpoint, batch, trigger)
+    return run(recs, checkpoint, batch, trigger, until_read=until_read)
 
 
 def from_positions(source: DataFrame, positions: DataFrame) -> DataFrame:
@@ -314,7 +333,7 @@ def commit_positions(df: DataFrame, group_id: str, offsets_table: str) -> None:
 
 def group_consume(source: DataFrame, group_id: str, sink: str, offsets_table: str, checkpoint: str,
                   marker: str = messages.GROUP_MARKER, trigger: str | None = "1 second", hook: Hook = None,
-                  timeout_s: float | None = None):
+                  timeout_s: float | None = None, until_read: bool = False):
     """Consume as a named group: emit each message between markers, commit the position every batch.
 
     Start the source with ``from_positions`` over the group's current
@@ -333,7 +352,7 @@ def group_consume(source: DataFrame, group_id: str, sink: str, offsets_table: st
         df.unpersist()
         call(hook, "end", batch_id)
 
-    return run(recs, checkpoint, batch, trigger, timeout_s=timeout_s)
+    return run(recs, checkpoint, batch, trigger, timeout_s=timeout_s, until_read=until_read)
 
 
 def managed_ingest(source: DataFrame, group_id: str, lines_sink: str, tagged_sink: str, offsets_table: str,

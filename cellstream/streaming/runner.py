@@ -39,12 +39,18 @@ def start(stream: DataFrame, checkpoint: str, batch_fn: BatchFn, trigger: str |
 
 
 def run(stream: DataFrame, checkpoint: str, batch_fn: BatchFn, trigger: str | None = None,
-        output_mode: str = "append", timeout_s: float | None = None) -> StreamingQuery:
+        output_mode: str = "append", timeout_s: float | None = None, until_read: bool = False) -> StreamingQuery:
     """Start and wait: until drained for ``trigger=None``, else until ``timeout_s`` then stop
-    (a live job with no timeout runs until stopped from elsewhere)."""
+    (a live job with no timeout runs until stopped from elsewhere).  With ``until_read``
+    a live job stops once it has processed all that its source holds."""
     query = start(stream, checkpoint, batch_fn, trigger, output_mode)
     if trigger is None:
         query.awaitTermination()
+    elif until_read:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     else:
         query.awaitTermination(timeout_s)
         query.stop()

@@ -59,18 +59,6 @@ def test_commits_are_stored_and_numbered_on(spark, tmp_path):
     assert spark.read.parquet(table).agg(F.max("commit_id")).head()[0] == 3
 
 
-def test_streamed_readings_show_in_the_cell_table(spark, sf001, tmp_path):
-    log = spark.read.schema(LOG).parquet(f"{sf001}/log_records.parquet").where("topic = 'port-stats'").distinct()
-    puts = telemetry.reading_puts(telemetry.readings(log)).cache()
-    sinks.write_batch(puts, str(tmp_path / "cells"), 0)
-    table = jobs.with_streamed_puts(cell_jobs.changes(spark, sf001, "bandwidth_cells"), str(tmp_path / "cells"))
-    shown = cells.newest_cells(cells.keep_declared(table, cell_jobs.declared(spark, sf001, "bandwidth_cells")))
-    keys = puts.select("row_key").distinct()
-    assert puts.select("seq").distinct().count() == puts.count() > 0
-    assert shown.where("family = 'bd' and qualifier = 'in'").join(keys, "row_key").count() == keys.count()
-    puts.unpersist()
-
-
 def test_side_output_holds_every_record_read_once(spark, sf001, tmp_path):
     table, tagged = str(tmp_path / "positions"), str(tmp_path / "tagged")
     texts = offset_jobs.managed_offset_ingest_side_output(spark, sf001, positions_table=table, tagged=tagged)
