@@ -26,7 +26,7 @@ symbols_of = re.compile(r"[#*$%&|<>]").findall
 class WordPieces(WordCache):
     """Maps a word to its token ids in a sentencepiece vocabulary (little-endian unsigned 32-bit), from a bounded cache."""
 
-    def __init__(self, path: str, most: int = 1_200_000):
+    def __init__(self, path: str, most: int = 600_000):
         super().__init__(most)
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])

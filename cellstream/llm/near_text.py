@@ -40,7 +40,7 @@ class WordHashes(WordCache):
         return self.keep(word, int.from_bytes(digest, "little"))
 
 
-word_hashes = WordHashes()
+word_hashes = WordHashes(most=600_000)
 
 
 def prefix_length(trees: int, longest: int, similarity: float, recall: float) -> int:
