@@ -42,7 +42,7 @@ def test_managed_ingest_reads_every_record_once(spark, tmp_path):
         seen += [r.offset for r in offset_jobs.managed_offset_ingest(spark, base, positions_table=table).collect()]
     assert sorted(seen) == [k for k in range(130) if k % 2 or k >= 10]
     ids = [r[0] for r in spark.read.parquet(table).select("commit_id").distinct().orderBy("commit_id").collect()]
-    assert ids == [0, 1, 2]
+    assert ids == [0, 1, 2, 3]  # one for each batch of 50 offsets: the first run has two
 
 
 def test_commits_are_stored_and_numbered_on(spark, tmp_path):
