@@ -3,7 +3,8 @@
 Each job takes the source stream, its output folders and its own checkpoint
 folder, runs with ``runner.run`` and writes every micro-batch with an
 idempotent sink.  Record copies (same topic, partition and offset) are
-dropped with streaming de-duplication, whose state lives in the checkpoint.
+dropped by the ranges of offsets seen (``copies.first_copies``), which live in
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -23,21 +24,17 @@ from cellstream.schemas import CHANGES, RECORD_ID
 from cellstream.sources.cell_store import CellStore
 from cellstream.sources.tables import read_if_exists
 from cellstream.streaming import sinks
+from cellstream.streaming.copies import first_copies
 from cellstream.streaming.runner import Hook, call, run, start
 
 # Called as writer(records, call_id); yields the record batches that it has written.
 PartitionWriter = Callable[[Iterator[pa.RecordBatch], str], Iterator[pa.RecordBatch]]
 
 
-def _records(source: DataFrame) -> DataFrame:
-    return source.dropDuplicates(RECORD_ID)
-
-
 def echo(source: DataFrame, sink: str, checkpoint: str, prefix: str = messages.ECHO_PREFIX,
          trigger: str | None = None, hook: Hook = None, show: int = 0):
     """Every message with a fixed prefix, delivered batch by batch."""
-    lines = _records(source).select("topic", "partition", "offset",
-                                    messages.prefixed(decode_text(F.col("value")), prefix).alias("line"))
+    lines = first_copies(source, "value").select(*RECORD_ID, messages.prefixed(decode_text(F.col("value")), prefix).alias("line"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
@@ -51,7 +48,7 @@ def echo(source: DataFrame, sink: str, checkpoint: str, prefix: str = messages.E
 
 def line_echo(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None, hook: Hook = None):
     """Every line of every message (LF split, Java rules) with its record identity and line number."""
-    texts = _records(source).select("topic", "partition", "offset", decode_text(F.col("value")).alias("text"))
+    texts = first_copies(source, "value").select(*RECORD_ID, decode_text(F.col("value")).alias("text"))
     lines = messages.split_lines(texts)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -72,7 +69,7 @@ def copy_records(source: DataFrame, sink: str, checkpoint: str, summary: str | N
     (``sinks.unseen_records``), which stays exactly-once even when the
     checkpoint is lost and the stream starts over, and needs no streaming state.
     """
-    recs = source if keyed else _records(source)
+    recs = source if keyed else first_copies(source, "key", "value", "timestamp")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
@@ -113,7 +110,7 @@ def batch_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: str
     Up to ``show`` rows of every batch are printed, the only rows that reach
     the driver.
     """
-    texts = _records(source).select(decode_text(F.col("value")).alias("text"))
+    texts = first_copies(source, "value").select(decode_text(F.col("value")).alias("text"))
     words = messages.split_words(texts)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -132,18 +129,22 @@ def batch_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: str
 
 
 def running_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
-                       hook: Hook = None):
+                       hook: Hook = None, fold: int = 100):
     """Word counts accumulated across batches in checkpointed state.
 
     Each batch writes the words whose totals changed; ``latest_totals`` reads
-    the current totals back.
+    the current totals back.  Every ``fold`` batches the current totals are
+    saved, so that reading them takes the later batches only.  Record copies
+    are dropped by Spark's own de-duplication, which alone can come before an
+    aggregate in update mode.
     """
-    texts = _records(source).select(decode_text(F.col("value")).alias("text"))
+    texts = source.dropDuplicates(RECORD_ID).select(decode_text(F.col("value")).alias("text"))
     counts = messages.word_counts(messages.split_words(texts))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
         sinks.write_batch(df, sink, batch_id)
+        sinks.fold_batches(df.sparkSession, sink, ["word"], batch_id, fold)
         call(hook, "end", batch_id)
 
     return run(counts, checkpoint, batch, trigger, output_mode="update")
@@ -151,8 +152,7 @@ def running_word_count(source: DataFrame, sink: str, checkpoint: str, trigger: s
 
 def latest_totals(spark: SparkSession, sink: str, key: list[str], value: str = "n") -> DataFrame:
     """Current value per key from update-mode batches: the one written by the latest batch."""
-    written = sinks.read_batches(spark, sink)
-    return written.groupBy(*key).agg(F.max_by(value, "batch_id").alias(value))
+    return sinks.current_rows(spark, sink, key).select(*key, value)
 
 
 def windowed_word_count(source: DataFrame, sink: str, checkpoint: str, window: str = "1 minute",
@@ -177,14 +177,18 @@ def windowed_word_count(source: DataFrame, sink: str, checkpoint: str, window: s
 
 
 def latest_reading_per_port(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
-                            hook: Hook = None):
-    """Keep the latest reading of every (cnum, portid) as state; each batch writes changed keys."""
+                            hook: Hook = None, fold: int = 100):
+    """Keep the latest reading of every (cnum, portid) as state; each batch writes changed keys.
+
+    Every ``fold`` batches the current readings are saved for ``current_readings``.
+    """
     reads = telemetry.readings(source.where(F.col("topic") == telemetry.TOPIC))
     best = reads.groupBy("cnum", "portid").agg(F.max(F.struct("ts", "partition", "offset", "data")).alias("b"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
         sinks.write_batch(df, sink, batch_id)
+        sinks.fold_batches(df.sparkSession, sink, ["cnum", "portid"], batch_id, fold)
         call(hook, "end", batch_id)
 
     return run(best, checkpoint, batch, trigger, output_mode="update")
@@ -192,8 +196,7 @@ def latest_reading_per_port(source: DataFrame, sink: str, checkpoint: str, trigg
 
 def current_readings(spark: SparkSession, sink: str) -> DataFrame:
     """The table kept by ``latest_reading_per_port``: newest state per port."""
-    written = sinks.read_batches(spark, sink)
-    best = written.groupBy("cnum", "portid").agg(F.max("b").alias("b"))
+    best = sinks.current_rows(spark, sink, ["cnum", "portid"])
     return best.select("cnum", "portid", F.col("b.data").alias("data"), F.col("b.ts").alias("ts"),
                        F.col("b.partition").alias("partition"), F.col("b.offset").alias("offset"))
 
@@ -201,7 +204,7 @@ def current_readings(spark: SparkSession, sink: str) -> DataFrame:
 def _cells_from(source: DataFrame, topic: str, puts: Callable[[DataFrame], DataFrame], rejects: Callable[[DataFrame], DataFrame],
                 store: CellStore, table: str, quarantine: str, checkpoint: str, trigger: str | None, hook: Hook,
                 rows: tuple[Callable[[DataFrame], DataFrame], str] | None = None):
-    recs = _records(source.where(F.col("topic") == topic))
+    recs = first_copies(source.where(F.col("topic") == topic), "value", "timestamp")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
@@ -270,7 +273,7 @@ def partition_writes(source: DataFrame, writer: PartitionWriter, receipts: str,
 def batch_sizes(source: DataFrame, sink: str, checkpoint: str, trigger: str | None = None, hook: Hook = None,
                 until_read: bool = False):
     """Records per micro-batch of a capped live stream."""
-    recs = _records(source)
+    recs = first_copies(source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
@@ -339,7 +342,7 @@ def group_consume(source: DataFrame, group_id: str, sink: str, offsets_table: st
     Start the source with ``from_positions`` over the group's current
     positions so a later run begins after the last committed record.
     """
-    recs = _records(source)
+    recs = first_copies(source, "value")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)
@@ -363,7 +366,7 @@ def managed_ingest(source: DataFrame, group_id: str, lines_sink: str, tagged_sin
     ids continue from the table's maximum, so a new checkpoint does not
     reuse them.
     """
-    recs = _records(source)
+    recs = first_copies(source, "value")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         call(hook, "start", batch_id)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cellstream.schemas import RECORD_ID
-from cellstream.sources.tables import read_if_exists
+
+TARGET_BLOCK = 1 << 20  # offsets in one folder of a record target
 
 
 def path_exists(spark, path: str) -> bool:
@@ -38,39 +40,91 @@ def read_batches(spark, folder: str, schema=None) -> DataFrame:
     return reader.option("basePath", folder).parquet(folder)
 
 
-def insert_absent(df: DataFrame, target: str, keys: list[str]) -> None:
+def _saved_totals(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_current"
+
+
+def _written(spark, folder: str) -> list[int]:
+    """Ids of the batches that ``write_batch`` has started to write under ``folder``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path_exists(spark, folder):
+        return []
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    names = [f.getPath().getName() for f in found]
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch_id="))
+
+
+def current_rows(spark, folder: str, key: list[str]) -> DataFrame:
+    """The newest row of each ``key`` in a stream of updates, with the ``batch_id`` that wrote it.
+
+    Reads the rows last saved by ``fold_batches`` and the batches after them.
+    """
+    saved = _saved_totals(folder)
+    last = next((i for i in reversed(_written(spark, saved)) if path_exists(spark, f"{saved}/batch_id={i}/_SUCCESS")), -1)
+    later = [f"{folder.rstrip('/')}/batch_id={i}" for i in _written(spark, folder) if i > last]
+    rows = spark.read.option("basePath", folder).parquet(*later) if later else None
+    if last >= 0:
+        before = spark.read.parquet(f"{saved}/batch_id={last}").withColumnRenamed("updated_by", "batch_id")
+        rows = before if rows is None else rows.unionByName(before)
+    others = [c for c in rows.columns if c not in key]
+    newest = F.max_by(F.struct(*others), "batch_id").alias("newest")
+    return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
+
+
+def fold_batches(spark, folder: str, key: list[str], batch_id: int, every: int) -> None:
+    """After every ``every`` batches save the current rows, so that readers need not go back further."""
+    if (batch_id + 1) % every == 0:
+        write_batch(current_rows(spark, folder, key).withColumnRenamed("batch_id", "updated_by"), _saved_totals(folder), batch_id)
+
+
+def _parts(spark, target: str, names: list[str], touched: DataFrame, schema) -> DataFrame | None:
+    """The rows of ``target`` in those partitions that ``touched`` names; other folders are not even listed."""
+    folders = ["/".join([target.rstrip("/"), *(f"{n}={row[n]}" for n in names)]) for row in touched.select(*names).distinct().collect()]
+    there = [f for f in folders if path_exists(spark, f)]
+    return spark.read.schema(schema).option("basePath", target).parquet(*there) if there else None
+
+
+def insert_absent(df: DataFrame, target: str, keys: list[str], parts: int = 64) -> None:
     """Append rows whose key is not in ``target`` yet: an insert keyed by ``keys``.
 
-    Rows are de-duplicated within the batch and anti-joined, null-safely, to
-    the target, so a replayed or re-delivered batch adds nothing.
+    ``target`` is partitioned by a hash of the key into ``parts`` folders, and
+    a batch is compared with those that its keys fall into.  Rows are
+    de-duplicated within the batch and anti-joined, null-safely, so a
+    replayed or re-delivered batch adds nothing.
     """
-    spark = df.sparkSession
-    fresh = df.dropDuplicates(keys)
-    existing = read_if_exists(spark, target)
+    fresh = df.dropDuplicates(keys).withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    existing = _parts(df.sparkSession, target, ["part"], fresh, fresh.schema)
     if existing is not None:
-        cond = [fresh[k].eqNullSafe(existing[k]) for k in keys]
-        fresh = fresh.join(existing.select(*keys), cond, "left_anti")
-    fresh.write.mode("append").parquet(target)
+        cond = [fresh[k].eqNullSafe(existing[k]) for k in ["part", *keys]]
+        fresh = fresh.join(existing.select("part", *keys), cond, "left_anti")
+    fresh.repartition("part").write.mode("append").partitionBy("part").parquet(target)
 
 
 def unseen_records(batch: DataFrame, target: str) -> DataFrame:
     """Records of ``batch`` whose (topic, partition, offset) is not yet in ``target``.
 
-    ``target`` is partitioned by topic and partition (``append_records``).
-    Only its rows in the batch's own offset range of each partition take part
-    in the anti-join, and partitions without records in the batch are pruned.
+    ``target`` is partitioned by topic, partition and block of offsets
+    (``append_records``).  Only the blocks that the batch touches are read, so
+    a batch costs the same however long the log has become.  Topic names are
+    Kafka's: letters, digits, full stops, underscores and hyphens.
     """
-    existing = read_if_exists(batch.sparkSession, target)
+    blocks = batch.groupBy("topic", "partition", _block()).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).persist()
+    id_schema = StructType([f for f in batch.schema if f.name in RECORD_ID] + [StructField("block", LongType())])
+    existing = _parts(batch.sparkSession, target, ["topic", "partition", "block"], blocks, id_schema)
+    low, high = blocks.agg(F.min("lo"), F.max("hi")).head()
+    blocks.unpersist()
     if existing is None:
         return batch
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    seen = (existing.join(ranges, ["topic", "partition"])
-            .where(F.col("offset").between(F.col("lo"), F.col("hi"))).select(*RECORD_ID))
-    return batch.join(seen, RECORD_ID, "left_anti")
+    return batch.join(existing.where(F.col("offset").between(low, high)).select(*RECORD_ID), RECORD_ID, "left_anti")
+
+
+def _block():
+    return F.floor(F.col("offset") / TARGET_BLOCK).alias("block")
 
 
 def append_records(df: DataFrame, target: str) -> None:
-    df.write.mode("append").partitionBy("topic", "partition").parquet(target)
+    """Append records to a target partitioned by topic, partition and block of offsets."""
+    df.select("*", _block()).write.mode("append").partitionBy("topic", "partition", "block").parquet(target)
 
 
 def print_first(df: DataFrame, n: int = 10, banner: str | None = None) -> None:
