@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -77,9 +77,9 @@ def fold_batches(spark, folder: str, key: list[str], batch_id: int, every: int)
         write_batch(current_rows(spark, folder, key).withColumnRenamed("batch_id", "updated_by"), _saved_totals(folder), batch_id)
 
 
-def _parts(spark, target: str, names: list[str], touched: DataFrame, schema) -> DataFrame | None:
+def _parts(spark, target: str, names: list[str], touched: list[Row], schema) -> DataFrame | None:
     """The rows of ``target`` in those partitions that ``touched`` names; other folders are not even listed."""
-    folders = ["/".join([target.rstrip("/"), *(f"{n}={row[n]}" for n in names)]) for row in touched.select(*names).distinct().collect()]
+    folders = ["/".join([target.rstrip("/"), *(f"{n}={row[n]}" for n in names)]) for row in touched]
     there = [f for f in folders if path_exists(spark, f)]
     return spark.read.schema(schema).option("basePath", target).parquet(*there) if there else None
 
@@ -93,7 +93,7 @@ def insert_absent(df: DataFrame, target: str, keys: list[str], parts: int = 64)
     replayed or re-delivered batch adds nothing.
     """
     fresh = df.dropDuplicates(keys).withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
-    existing = _parts(df.sparkSession, target, ["part"], fresh, fresh.schema)
+    existing = _parts(df.sparkSession, target, ["part"], fresh.select("part").distinct().collect(), fresh.schema)
     if existing is not None:
         cond = [fresh[k].eqNullSafe(existing[k]) for k in ["part", *keys]]
         fresh = fresh.join(existing.select("part", *keys), cond, "left_anti")
@@ -108,13 +108,12 @@ def unseen_records(batch: DataFrame, target: str) -> DataFrame:
     a batch costs the same however long the log has become.  Topic names are
     Kafka's: letters, digits, full stops, underscores and hyphens.
     """
-    blocks = batch.groupBy("topic", "partition", _block()).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).persist()
+    blocks = batch.groupBy("topic", "partition", _block()).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     id_schema = StructType([f for f in batch.schema if f.name in RECORD_ID] + [StructField("block", LongType())])
     existing = _parts(batch.sparkSession, target, ["topic", "partition", "block"], blocks, id_schema)
-    low, high = blocks.agg(F.min("lo"), F.max("hi")).head()
-    blocks.unpersist()
     if existing is None:
         return batch
+    low, high = min(b.lo for b in blocks), max(b.hi for b in blocks)
     return batch.join(existing.where(F.col("offset").between(low, high)).select(*RECORD_ID), RECORD_ID, "left_anti")
 
 

@@ -1,5 +1,6 @@
 """Streams whose state and reads stay small however long they run."""
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cellstream.schemas import LOG
@@ -45,7 +46,7 @@ def test_keyed_insert_reads_only_the_parts_of_its_keys(spark, tmp_path):
     target = str(tmp_path / "texts")
     texts = lambda *found: spark.createDataFrame([(t,) for t in found], "msg string")
     sinks.insert_absent(texts(*map(str, range(200)), None, "", ""), target, ["msg"], parts=8)
-    read = sinks._parts(spark, target, ["part"], spark.createDataFrame([(3,), (3,), (99,)], "part int"), "msg string, part int")
+    read = sinks._parts(spark, target, ["part"], [Row(part=3), Row(part=99)], "msg string, part int")
     assert {f.split("part=")[1].split("/")[0] for f in read.inputFiles()} == {"3"}
     sinks.insert_absent(texts("7", None, "", "new"), target, ["msg"], parts=8)
     got = [r.msg for r in spark.read.parquet(target).collect()]
