@@ -52,11 +52,14 @@ def language(words: list[str]) -> int:
 
 def read(texts: list[str], parts: WordParts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word parts of all texts end to end, words per text (padding after each included), and each text's language."""
-    words = [words_of(t.lower()) for t in texts]
-    end = [""] * (max(WIDTHS) - 1)
-    data = b"".join([b"".join(map(parts.__getitem__, w + end)) for w in words])
-    return (np.frombuffer(data, np.int32).reshape(-1, PARTS), np.array([len(w) + len(end) for w in words]),
-            np.array([language(w) for w in words]))
+    end = parts[""] * (max(WIDTHS) - 1)
+    data, sizes, languages = bytearray(), [], []
+    for text in texts:  # one at a time, as words take many times the space of their parts
+        words = words_of(text.lower())
+        data += b"".join(map(parts.__getitem__, words)) + end
+        sizes.append(len(words) + max(WIDTHS) - 1)
+        languages.append(language(words))
+    return np.frombuffer(data, np.int32).reshape(-1, PARTS), np.array(sizes), np.array(languages)
 
 
 class Classifier:
@@ -101,11 +104,10 @@ class Classifier:
 
     def start_from_counts(self, parts: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, least: int = 4) -> None:
         """Let the first filter respond to the log-odds of word parts, so that training starts near the words that matter."""
-        own = np.repeat(np.arange(len(sizes)), sizes)
         seen = np.zeros((2, self.buckets + 1))
-        for k in range(PARTS):
-            pairs = np.unique(own.astype(np.int64) * (self.buckets + 1) + parts[:, k])
-            np.add.at(seen, (toxic[pairs // (self.buckets + 1)], pairs % (self.buckets + 1)), 1)
+        for part, label in zip(np.split(parts, np.cumsum(sizes)[:-1]), toxic):
+            for k in range(PARTS):
+                seen[label, np.unique(part[:, k])] += 1
         rate = toxic.mean()
         odds = np.log((seen[1] + 4 * rate) / (seen[0] + 4 * (1 - rate)) * (1 - rate) / rate)
         self.embedding[:, 0] = np.where(seen.sum(0) >= least, odds, 0) / PARTS
