@@ -42,6 +42,12 @@ def test_a_batch_reads_only_the_blocks_it_touches(spark, tmp_path, monkeypatch):
     assert sorted(r.offset for r in again.collect()) == list(range(1000, 1020))
 
 
+def test_a_batch_adds_one_file_per_folder(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("'feed' topic", "cast(id % 4 as int) partition", "id offset")
+    sinks.append_records(rows, str(tmp_path / "target"))
+    assert len(spark.read.parquet(str(tmp_path / "target")).inputFiles()) == 4
+
+
 def test_keyed_insert_reads_only_the_parts_of_its_keys(spark, tmp_path):
     target = str(tmp_path / "texts")
     texts = lambda *found: spark.createDataFrame([(t,) for t in found], "msg string")
