@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions import (decode_text, java_split, key_port, key_time, parse_digits_int,
                                   parse_double_text, parse_iso_date, parse_reading, time_row_key, valid_utf8)
+from cellstream.functions.telemetry import json_variant
 
 # Expected tokens follow Java's String.split with a one-character separator.
 SPLITS = [
@@ -128,6 +129,9 @@ READINGS = [
     ('{"cNum":"a","portid":"p","data":1} junk }', None),
     ('[1]', None),
     ('', None),
+    ('\r\n\t {"cNum":"a","portid":"p\\n","data":1} \n', ("a", "p\n", 1.0)),
+    ('{"cNum":"a","portid":"p","data":1}\u2028', None),
+    ('{', None),
 ]
 
 
@@ -136,3 +140,9 @@ def test_parse_reading(spark):
     got = [r.r for r in df.select(parse_reading(F.col("v")).alias("r")).collect()]
     want = [w for _, w in READINGS] + [None, None]
     assert [tuple(g) if g else None for g in got] == want
+
+
+def test_a_reading_is_checked_without_a_pattern_over_its_text(spark):
+    """Such a pattern takes most of the time that a stream of readings needs."""
+    parsed = spark.createDataFrame([(b"{}",)], "v binary").select(json_variant(F.col("v")))
+    assert "RLIKE" not in parsed._jdf.queryExecution().optimizedPlan().toString()
