@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from cellstream.functions import (decode_text, java_split, key_port, key_time, parse_digits_int,
                                   parse_double_text, parse_iso_date, parse_reading, time_row_key, valid_utf8)
 from cellstream.functions.telemetry import json_variant
+from cellstream.operators import telemetry
+from cellstream.schemas import LOG
 
 # Expected tokens follow Java's String.split with a one-character separator.
 SPLITS = [
@@ -132,6 +134,10 @@ READINGS = [
     ('\r\n\t {"cNum":"a","portid":"p\\n","data":1} \n', ("a", "p\n", 1.0)),
     ('{"cNum":"a","portid":"p","data":1}\u2028', None),
     ('{', None),
+    ('{"cNum":"[a]","portid":"p","data":1,"x":[{}]}', ("[a]", "p", 1.0)),
+    ('{"cNum":"a","portid":"p","data":1}] {"x":1}', None),
+    ('{"cNum":"a","portid":"p","data":1},{"x":1}', None),
+    ('{"cNum":"a","portid":"p","data":1},"x":{"y":1}', None),
 ]
 
 
@@ -146,3 +152,10 @@ def test_a_reading_is_checked_without_a_pattern_over_its_text(spark):
     """Such a pattern takes most of the time that a stream of readings needs."""
     parsed = spark.createDataFrame([(b"{}",)], "v binary").select(json_variant(F.col("v")))
     assert "RLIKE" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_readings_and_rejects_parse_a_text_once(spark):
+    """Apart from the second parse of texts with a closing bracket."""
+    recs = spark.createDataFrame([("port-stats", 0, 0, None, b"{}", None)], LOG)
+    for found in (telemetry.readings(recs), telemetry.rejects(recs)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 2
